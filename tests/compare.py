@@ -35,8 +35,12 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _is_null(v) -> bool:
+    return v is None or v is pd.NaT or v is pd.NA or (isinstance(v, (float, np.floating)) and np.isnan(v))
+
+
 def _sort_key(v):
-    if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT:
+    if _is_null(v):
         return (0, "")
     if isinstance(v, (float, np.floating)):
         return (1, round(float(v), 7))
@@ -51,8 +55,7 @@ def _sorted_rows(df: pd.DataFrame) -> list[tuple]:
 
 
 def _same(a, b, tol: float) -> bool:
-    a_null = a is None or a is pd.NaT or (isinstance(a, float) and np.isnan(a))
-    b_null = b is None or b is pd.NaT or (isinstance(b, float) and np.isnan(b))
+    a_null, b_null = _is_null(a), _is_null(b)
     if a_null or b_null:
         return a_null and b_null
     if isinstance(a, tuple) or isinstance(b, tuple):
