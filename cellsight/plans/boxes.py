@@ -32,6 +32,7 @@ from cellsight import defaults
 from cellsight.functions.period import previous_month
 from cellsight.operators.cluster1d import cluster_extents, dbscan_labels
 from cellsight.operators.order_stats import central_mask, median_and_mad, quantiles, value_counts
+from cellsight.operators.ranking import global_row_number
 from cellsight.operators.spatial import points_in_boxes
 from cellsight.session import materialize
 from cellsight.sources.boxes import EDGES, read_master, source_box_validation
@@ -490,8 +491,20 @@ def community_box_monthly_job(spark: SparkSession, data_dir: str,
     return MonthlyBoxRun(spark, data_dir, asof, run_ts).new_boxes
 
 
-def read_all_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "night_positions")
+def quarter_batches(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Night positions split into ``batches`` consecutive batches of near-equal size.
+
+    Rows are numbered 1..N in the order user_id, month_id, load_time, then the
+    other columns (nulls first) by a distributed sort; row k goes to batch
+    1 + floor(batches * (k - 1) / N), so the first batches hold one row more
+    when N does not divide evenly.
+    """
+    raw = read_table(spark, data_dir, "night_positions")
+    order = ["user_id", "month_id", "load_time", "xq_code", "pre_night_latitude", "pre_night_longitude"]
+    numbered = global_row_number(raw, [F.col(c).asc_nulls_first() for c in order], "_k")
+    total = numbered.select(F.count(F.lit(1))).scalar()
+    batch = (F.floor(F.lit(batches) * (F.col("_k") - 1) / total) + 1).cast("int")
+    return numbered.select(*raw.columns, batch.alias("batch"))
 
 
 # ---------------------------------------------------------------------------
@@ -737,4 +750,9 @@ ADDED_PER_MONTH_SQL = """
 select strftime(t, '%Y') || '-' || cast(month(t) as varchar) as month, count(*) as added
 from (select xq_code, min(insert_time at time zone 'UTC') as t from master_boxes group by 1)
 group by 1"""
-LAST_MONTH_POSITIONS_SQL = MONTH_POSITIONS_SQL + "select * from pos"
+QUARTER_BATCHES_SQL = """
+select user_id, xq_code, month_id, pre_night_latitude, pre_night_longitude, load_time,
+       cast(1 + floor(4 * (row_number() over (order by user_id nulls first, month_id nulls first,
+            load_time nulls first, xq_code nulls first, pre_night_latitude nulls first,
+            pre_night_longitude nulls first) - 1) / count(*) over ()) as integer) as batch
+from night_positions"""

@@ -378,3 +378,135 @@ def run_prospect_job(spark: SparkSession, data_dir: str, out_dir: str, variant:
     write_dated(wide, os.path.join(base, "wide_result"), stamp)
     return wide
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the queries with exact answers (default thresholds
+# and price bands).
+# ---------------------------------------------------------------------------
+
+def _column_profile_sql() -> str:
+    from cellsight.sources.tables import SCHEMAS
+    parts = [f"select {i + 1} as position, '{f.name}' as column_name, '{f.dataType.simpleString()}' as type, "
+             f"count({f.name}) as non_null, count(*) as rows from handset_users"
+             for i, f in enumerate(SCHEMAS["handset_users"].fields)]
+    return "\nunion all\n".join(parts)
+
+
+_USER_COLUMNS = ["user_id", "phone_no", "month_id", "age", "user_state", "sex", "onnet_day_num", "cust_type",
+                 "vip_type", "if_global", "avg_bill_fee", "gprs_down_flow", "sell_price", "use_date",
+                 "term_brand_id", "term_brand", "term_model", "suppt_double_card", "suppt_lte", "screen_size",
+                 "is_target"]
+_DOUBLE_COLUMNS = ["age", "onnet_day_num", "avg_bill_fee", "gprs_down_flow", "sell_price", "use_date", "screen_size"]
+_COMPLETE = " and ".join([f"{c} is not null" for c in _USER_COLUMNS] + [f"not isnan({c})" for c in _DOUBLE_COLUMNS])
+_VIP_CASE = "case vip_type " + " ".join(f"when '{k}' then {v}" for k, v in VIP_CODES.items()) + " end"
+
+
+def _z(c: str) -> str:
+    return (f"case when stddev_samp({c}) over (partition by is_target) <> 0 "
+            f"then ({c} - avg({c}) over (partition by is_target)) / stddev_samp({c}) over (partition by is_target) end")
+
+
+COLUMN_PROFILE_SQL = _column_profile_sql()
+
+DROPNA_ANY_SQL = f"select * from handset_users where {_COMPLETE}"
+
+BACKFILL_SQL = """
+select change_id, user_id, sell_price,
+       coalesce(sell_price, (select t.sell_price from terminal_history t
+                             where t.user_id = h.user_id and t.sell_price is not null
+                               and (t.start_time > h.start_time
+                                    or (t.start_time = h.start_time and t.change_id > h.change_id))
+                             order by t.start_time, t.change_id limit 1)) as sell_price_filled
+from terminal_history h"""
+
+VIP_RECODE_SQL = f"select user_id, vip_type, cast({_VIP_CASE} as integer) as vip_code from handset_users"
+
+MEMBERSHIP_FLAG_SQL = """
+select u.user_id, case when exists (select 1 from package_5g p where p.user_id = u.user_id) then 1 else 0 end
+       as if_5g_prod_pay
+from (select distinct user_id from handset_users) u"""
+
+ZSCORE_BY_CLASS_SQL = "select user_id, is_target, " + ", ".join(
+    f"{_z(c)} as {c}" for c in ZSCORE_COLUMNS) + " from (select distinct * from handset_users)"
+
+_PROSPECT_CTE = f"""
+with kept as (
+  select *, cast({_VIP_CASE} as integer) as vip_code
+  from (select distinct * from handset_users) where {_COMPLETE} and {_VIP_CASE} is not null
+),
+coded as (
+  select k.*, m.term_model_code from kept k join (
+    select term_model, cast(row_number() over (order by term_model) as integer) as term_model_code
+    from (select distinct term_model from kept)) m using (term_model)
+),
+prospect as (
+  select user_id, phone_no, is_target, {_z('age')} as age, user_state, sex, {_z('onnet_day_num')} as onnet_day_num,
+         cust_type, vip_code, if_global, {_z('avg_bill_fee')} as avg_bill_fee,
+         {_z('gprs_down_flow')} as gprs_down_flow, {_z('sell_price')} as sell_price, use_date, term_model_code,
+         suppt_double_card, suppt_lte, {_z('screen_size')} as screen_size,
+         case when user_id in (select user_id from package_5g) then 1 else 0 end as if_5g_prod_pay
+  from coded
+)
+"""
+
+PROSPECT_FEATURES_SQL = _PROSPECT_CTE + "select * from prospect"
+
+
+def _anova_sql() -> str:
+    parts = []
+    for f in MODEL_FEATURES:
+        parts.append(f"""
+select '{f}' as feature,
+  (select case when count(distinct is_target) >= 2 and sum(w) > 0 then
+            (sum(b) / (count(distinct is_target) - 1)) / (sum(w) / (sum(n) - count(distinct is_target))) end
+   from (select is_target, count(x) as n,
+                count(x) * power(avg(x) - (select avg({f}) from prospect where {f} is not null), 2) as b,
+                sum(power(x - (select avg(p2.{f}) from prospect p2 where p2.is_target = g.is_target), 2)) as w
+         from (select is_target, {f} as x from prospect where {f} is not null) g group by is_target)) as f_score""")
+    scores = "\nunion all\n".join(parts)
+    return (_PROSPECT_CTE + f", scores as ({scores})\nselect feature, f_score, "
+            "row_number() over (order by round(f_score, 9) desc nulls last, feature) <= 12 as selected from scores")
+
+
+ANOVA_F_SCORES_SQL = _anova_sql()
+
+REASON_FLAGS_SQL = """
+with u as (
+  select user_id,
+         max(case when use_date > 365 then 1 else 0 end) as if_use_long,
+         max(case when gprs_down_flow > 10240 then 1 else 0 end) as if_flow_high,
+         max(case when avg_bill_fee > 100 then 1 else 0 end) as if_value_high,
+         max(case when sell_price > 3000 then 1 else 0 end) as if_phone_price_high,
+         min(phone_no) as phone_no
+  from handset_users group by user_id
+),
+latest as (
+  select user_id, start_time, row_number() over (partition by user_id order by start_time desc) as rn
+  from terminal_history
+),
+gaps as (
+  select a.user_id, epoch(a.start_time) - epoch(b.start_time) as gap
+  from latest a join latest b on a.user_id = b.user_id and a.rn = 1 and b.rn = 2
+)
+select u.user_id, if_use_long, if_flow_high, if_value_high, if_phone_price_high,
+       case when g.gap < 365 * 86400 then 1 else 0 end as if_change_short,
+       case when exists (select 1 from contract_expiry c where c.acc_nbr = u.phone_no
+                         and c.exp_month between 1 and 3) then 1 else 0 end as if_deadline
+from u left join gaps g using (user_id)"""
+
+HANDSET_PREFERENCE_SQL = """
+with counts as (
+  select user_id, term_brand, count(*) as n from terminal_history where term_brand is not null group by 1, 2
+),
+ranked as (
+  select *, row_number() over (partition by user_id order by n desc, term_brand) as rk from counts
+),
+prices as (select user_id, avg(sell_price) as p from terminal_history group by 1)
+select p.user_id,
+       (select term_brand from ranked r where r.user_id = p.user_id and rk = 1) as phone_brand1,
+       (select term_brand from ranked r where r.user_id = p.user_id and rk = 2) as phone_brand2,
+       case when p.p is null then null when p.p < 1000 then '0-999' when p.p < 2000 then '1000-1999'
+            when p.p < 3000 then '2000-2999' when p.p < 4000 then '3000-3999' else '4000+' end
+         as brand_price_interval
+from prices p"""

@@ -42,3 +42,14 @@ def source_box_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "master_boxes")
+
+
+# Reference SQL (DuckDB): boxes with four present, finite edges.
+SOURCE_BOX_VALIDATION_SQL = """
+select xq_code, east_longitude, west_longitude, north_latitude, south_latitude,
+       east_longitude - west_longitude as width, north_latitude - south_latitude as height
+from source_boxes
+where east_longitude is not null and isfinite(east_longitude)
+  and west_longitude is not null and isfinite(west_longitude)
+  and north_latitude is not null and isfinite(north_latitude)
+  and south_latitude is not null and isfinite(south_latitude)"""

@@ -65,3 +65,20 @@ def last_month_positions(spark: SparkSession, data_dir: str,
     """Parsed positions of the last full month before ``asof``, whatever their load time."""
     raw = read_positions_month(spark, data_dir, previous_month(asof))
     return valid_positions(classify_positions(raw))
+
+
+# Reference SQL (DuckDB) for the scans: numeric text is an optional sign, digits
+# with an optional point and fraction (or a point and a fraction), and an
+# optional exponent, with white space around it. Month of the default run: 202606.
+_NUMERIC_RE = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
+
+NIGHT_POSITIONS_SCAN_SQL = rf"""
+select user_id, xq_code, month_id,
+       cast(regexp_replace(pre_night_latitude, '^\s+|\s+$', '', 'g') as double) as latitude,
+       cast(regexp_replace(pre_night_longitude, '^\s+|\s+$', '', 'g') as double) as longitude,
+       load_time
+from night_positions
+where regexp_full_match(coalesce(pre_night_latitude, ''), '{_NUMERIC_RE}')
+  and regexp_full_match(coalesce(pre_night_longitude, ''), '{_NUMERIC_RE}')"""
+
+LAST_MONTH_POSITIONS_SQL = NIGHT_POSITIONS_SCAN_SQL + "\n  and month_id = '202606'"
