@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 
 from cellsight import defaults
 from cellsight.functions.hashing import in_share
-from cellsight.functions.text import PAD_TOKEN, clean_text as clean_expr, keyword_grade, tokenize as tokenize_expr
+from cellsight.functions.text import NOISE_CHARACTERS, PAD_TOKEN, keyword_grade
+from cellsight.functions.text import clean_text as clean_expr
+from cellsight.functions.text import tokenize as tokenize_expr
 from cellsight.operators.ranking import global_row_number
 from cellsight.session import materialize
-from cellsight.sources.reviews import REVIEW_KEYS, review_quarantine, review_scan
+from cellsight.sources.reviews import REVIEW_KEYS, REVIEW_SCAN_SQL, review_quarantine, review_scan
 from cellsight.sources.writers import write_dated
 
 K = REVIEW_KEYS
@@ -261,3 +263,96 @@ def run_review_job(spark: SparkSession, data_dir: str, out_dir: str, run_date: s
     result = run.predictions().select(*K, "grade", "grade_pred")
     write_dated(result, os.path.join(out_dir, "grades"), run_date)
     return result
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), written from the definitions: the noise characters,
+# Han runs as overlapping pairs, per-file maxima, counts, tf-idf, index ranks.
+# ---------------------------------------------------------------------------
+
+
+_TOKEN_CTES = f"""
+with scan as ({REVIEW_SCAN_SQL}),
+cleaned as (select file_name, line_no, review_key, text, translate(text, '{NOISE_CHARACTERS}', '') as clean
+            from scan),
+runs as (
+  select file_name, line_no, review_key, text, clean,
+         regexp_extract_all(clean, '(\\p{{Han}}+|(?:[^\\P{{L}}\\p{{Han}}]|\\p{{Nd}})+)', 1) as r
+  from cleaned
+),
+tok as (
+  select file_name, line_no, review_key, text, clean,
+         coalesce(flatten([case when regexp_matches(x, '^\\p{{Han}}')
+                                then (case when length(x) = 1 then [x]
+                                           else [substring(x, i, 2) for i in range(1, length(x))] end)
+                                else [lower(x)] end for x in r]), []) as tokens
+  from runs
+),
+terms as (
+  select file_name, line_no, review_key, lower(t) as term, count(*) as count
+  from (select file_name, line_no, review_key, unnest(tokens) as t from tok) where length(t) >= 2
+  group by all
+)
+"""
+
+CLEAN_TEXT_SQL = _TOKEN_CTES + "select file_name, line_no, review_key, clean from cleaned"
+TOKENIZE_SQL = _TOKEN_CTES + "select file_name, line_no, review_key, tokens from tok"
+PAD_TOKENS_SQL = _TOKEN_CTES + """
+select file_name, line_no, review_key,
+       list_concat(tokens, ['的' for x in range(m - len(tokens))]) as padded
+from (select *, max(len(tokens)) over (partition by file_name) as m from tok)"""
+PAD_STRING_SQL = _TOKEN_CTES + """
+select file_name, line_no, review_key, j || repeat('的', m - length(j)) as padded
+from (select *, max(length(j)) over (partition by file_name) as m
+      from (select *, array_to_string(tokens, ',') as j from tok))"""
+REVIEW_VOCABULARY_SQL = _TOKEN_CTES + """
+select file_name, token, count(*) as count
+from (select file_name, unnest(tokens) as token from tok) group by 1, 2 having count(*) >= 3"""
+TERM_COUNTS_SQL = _TOKEN_CTES + "select * from terms"
+TFIDF_L2_SQL = _TOKEN_CTES + """
+select file_name, line_no, review_key, term,
+       count / sqrt(sum(count * count) over (partition by file_name, line_no, review_key)) as weight
+from terms"""
+TFIDF_CORPUS_SQL = _TOKEN_CTES + """,
+raw as (
+  select t.*, t.count * (ln((1 + (select count(*) from scan)) / (1 + d.df)) + 1) as r
+  from terms t join (select term, count(*) as df from terms group by 1) d using (term)
+)
+select file_name, line_no, review_key, term,
+       r / sqrt(sum(r * r) over (partition by file_name, line_no, review_key)) as weight
+from raw"""
+_UNION_CTE = _TOKEN_CTES + """,
+weighted as (
+  select *, count / sqrt(sum(count * count) over (partition by file_name, line_no, review_key)) as weight
+  from terms
+),
+fu as (
+  select file_name, line_no, review_key,
+         list_concat(list(cast(count as double) order by term), list(weight order by term)) as features
+  from weighted group by 1, 2, 3
+)
+"""
+FEATURE_UNION_SQL = _UNION_CTE + "select * from fu"
+VECTOR_SLICE_SQL = _UNION_CTE + """
+select file_name, line_no, review_key, features[11:18] as slice from fu where len(features) >= 15"""
+KEYWORD_LABEL_SQL = _TOKEN_CTES + """
+select file_name, line_no, review_key,
+       case when contains(text, '差') then 0 when contains(text, '干净') then 3 when contains(text, '好') then 4
+            when contains(text, '非常好') then 5 when contains(text, '但是') then 1 else 2 end as grade
+from scan"""
+REVIEW_INDEX_SEQUENCES_SQL = _TOKEN_CTES + """,
+vocab as (
+  select token, cast(row_number() over (order by n desc, token) as integer) as idx
+  from (select token, count(*) as n from (select unnest(tokens) as token from tok) group by 1)
+),
+seqs as (
+  select file_name, line_no, review_key, list(v.idx order by p) as s
+  from (select file_name, line_no, review_key, unnest(tokens) as token,
+               unnest(range(1, len(tokens) + 1)) as p from tok) e
+  join vocab v using (token) group by 1, 2, 3
+)
+select t.file_name, t.line_no, t.review_key,
+       case when len(coalesce(s.s, [])) >= 100 then s.s[len(s.s) - 99:]
+            else list_concat([0 for x in range(100 - len(coalesce(s.s, [])))], coalesce(s.s, [])) end
+         as seq
+from tok t left join seqs s using (file_name, line_no, review_key)"""

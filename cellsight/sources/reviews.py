@@ -44,3 +44,15 @@ def review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty and malformed lines with file, line number and reason."""
     classified = classify_review_lines(read_table(spark, data_dir, "review_lines"))
     return classified.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
+# Reference SQL (DuckDB): validate whole lines, then pull out the quoted pairs.
+_PAIR_SQL = r"'([^']*)'\s*:\s*'([^']*)'"
+REVIEW_SCAN_SQL = rf"""
+select file_name, line_no, review_key, text from (
+  select file_name, line_no,
+         unnest(regexp_extract_all(line, '{_PAIR_SQL.replace("'", "''")}', 1)) as review_key,
+         unnest(regexp_extract_all(line, '{_PAIR_SQL.replace("'", "''")}', 2)) as text
+  from review_lines
+  where regexp_full_match(line, '\s*\{{\s*{_PAIR_SQL.replace("'", "''")}(\s*,\s*{_PAIR_SQL.replace("'", "''")})*\s*\}}\s*')
+) where text <> ''"""
