@@ -22,9 +22,11 @@ so a community's cost is its number of distinct coordinate values.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +38,10 @@ from cellsight.operators.ranking import global_row_number
 from cellsight.operators.spatial import points_in_boxes
 from cellsight.session import materialize
 from cellsight.sources.boxes import EDGES, read_master, source_box_validation
-from cellsight.sources.positions import (classify_positions, last_month_positions,
+from cellsight.sources.positions import (classify_positions, last_month_positions, quarantined_positions,
                                          read_positions_month, valid_positions)
 from cellsight.sources.tables import read_table
+from cellsight.sources.writers import write_dated, write_partitions
 
 G = ["xq_code", "axis"]
 
@@ -491,6 +494,55 @@ def community_box_monthly_job(spark: SparkSession, data_dir: str,
     return MonthlyBoxRun(spark, data_dir, asof, run_ts).new_boxes
 
 
+def read_master_table(spark: SparkSession, master_dir: str, data_dir: str) -> DataFrame:
+    """The master table below ``master_dir``, seeded once from the delivered master list.
+
+    The master is a Parquet table partitioned by ``run_date``: the seed sits in
+    ``run_date=seed`` and every monthly run appends its own partition.
+    """
+    try:
+        return spark.read.parquet(master_dir)
+    except AnalysisException:
+        write_partitions(read_master(spark, data_dir).withColumn("run_date", F.lit("seed")),
+                         master_dir, ["run_date"])
+        return spark.read.parquet(master_dir)
+
+
+def run_community_box_monthly_job(spark: SparkSession, data_dir: str, out_dir: str,
+                                  asof: dt.date = defaults.DEFAULT_ASOF, run_ts: dt.datetime | None = None,
+                                  t1: float = defaults.T1, t2: float = defaults.T2,
+                                  eps: float = defaults.EPS, min_pts: int = defaults.MIN_PTS,
+                                  positions: DataFrame | None = None) -> DataFrame:
+    """Run the monthly box job and write every output below ``out_dir``, dated by the run.
+
+    Outputs: quarantined positions, boxes with status (model / source / no_source
+    / skipped), reconciliation pairs per route, the corrected set, the master
+    append, the monthly file of added boxes and the count log line. The new
+    boxes are found against the master *without* this run's own partition, and
+    each output replaces only this run's partition, so rerunning the same run
+    date after a stop - finished or not - leaves every table as one run would.
+    ``positions`` replaces the month's parsed positions when given (streaming).
+    """
+    stamp = asof.strftime("%Y%m%d")
+    master_dir = os.path.join(out_dir, "master")
+    master = read_master_table(spark, master_dir, data_dir)
+    earlier = master.filter(F.col("run_date").cast("string") != stamp)
+    run = MonthlyBoxRun(spark, data_dir, asof, run_ts, t1, t2, eps, min_pts,
+                        positions_override=positions, master_override=earlier)
+    if positions is None:
+        write_dated(quarantined_positions(run.classified), os.path.join(out_dir, "quarantine"), stamp)
+    write_dated(run.fallback, os.path.join(out_dir, "boxes"), stamp)
+    write_dated(run.routed, os.path.join(out_dir, "routes"), stamp, ["route"])
+    write_dated(run.corrected, os.path.join(out_dir, "corrected"), stamp)
+    new = materialize(run.new_boxes)
+    write_partitions(new.withColumn("run_date", F.lit(stamp)), master_dir, ["run_date"])
+    write_dated(new, os.path.join(out_dir, "added"), stamp)
+    month = f"{run.run_ts.year}-{run.run_ts.month}"
+    log = new.agg(F.count(F.lit(1)).alias("added")).select(F.lit(month).alias("month"), "added")
+    write_dated(log, os.path.join(out_dir, "count_log"), stamp)
+    return new
+
+
 def quarter_batches(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Night positions split into ``batches`` consecutive batches of near-equal size.
 

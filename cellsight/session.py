@@ -16,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -59,7 +60,12 @@ def materialize(df: DataFrame) -> DataFrame:
     memory and disk; lost blocks are then recomputed from a deterministic plan.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        # Persist first so the checkpoint write reuses the computed rows instead
+        # of evaluating the plan a second time.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        pinned = cached.checkpoint(eager=True)
+        cached.unpersist(blocking=False)
+        return pinned
     pinned = df.persist(StorageLevel.MEMORY_AND_DISK)
     pinned.count()
     return pinned
