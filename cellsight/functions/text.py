@@ -52,3 +52,9 @@ def keyword_grade(text: Column) -> Column:
         cond = F.instr(text, word) > 0
         chain = F.when(cond, F.lit(grade)) if chain is None else chain.when(cond, F.lit(grade))
     return chain.otherwise(F.lit(DEFAULT_GRADE)).cast("int")
+
+
+def fixed_length_tail(values: Column, length: int, fill=0) -> Column:
+    """The last ``length`` items, preceded by ``fill`` items when there are fewer."""
+    padded = F.concat(F.array_repeat(F.lit(fill), F.greatest(F.lit(length) - F.size(values), F.lit(0))), values)
+    return F.slice(padded, -length, length)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cellsight import defaults
 from cellsight.functions.hashing import in_share
-from cellsight.functions.text import NOISE_CHARACTERS, PAD_TOKEN, keyword_grade
+from cellsight.functions.text import NOISE_CHARACTERS, PAD_TOKEN, fixed_length_tail, keyword_grade
 from cellsight.functions.text import clean_text as clean_expr
 from cellsight.functions.text import tokenize as tokenize_expr
 from cellsight.operators.ranking import global_row_number
@@ -157,9 +157,7 @@ def review_index_sequences(spark: SparkSession, data_dir: str, length: int = 100
     tok = materialize(tokens(spark, data_dir))
     seqs = _ordered_lookup(tok, token_index(tok), "index")
     vals = F.coalesce(F.col("_vals"), F.array().cast("array<int>"))
-    padded = F.concat(F.array_repeat(F.lit(0), F.greatest(F.lit(length) - F.size(vals), F.lit(0))), vals)
-    cut = F.slice(padded, -length, length)
-    return tok.select(*K).join(seqs, K, "left").select(*K, cut.alias("seq"))
+    return tok.select(*K).join(seqs, K, "left").select(*K, fixed_length_tail(vals, length).alias("seq"))
 
 
 def train_embeddings(tok: DataFrame, seed: int, max_iter: int = 25, partitions: int = 1):
