@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from cellsight import defaults
 from cellsight.functions.period import previous_month
 from cellsight.operators.cluster1d import cluster_extents, dbscan_labels
+from cellsight.operators.isolation import isolation_filter
 from cellsight.operators.order_stats import central_mask, median_and_mad, quantiles, value_counts
 from cellsight.operators.ranking import global_row_number
 from cellsight.operators.spatial import points_in_boxes
@@ -387,6 +388,21 @@ def central_half(spark: SparkSession, data_dir: str, asof: dt.date = defaults.DE
     return _estimation(spark, data_dir, asof).central_rows
 
 
+def isolation_forest_filter(spark: SparkSession, data_dir: str, asof: dt.date = defaults.DEFAULT_ASOF,
+                            trees: int = 100, sample_size: int = 256,
+                            seed: int = defaults.DEFAULT_SEED) -> DataFrame:
+    """Per community and axis, the de-duplicated points a 1-D isolation forest finds hardest to isolate.
+
+    The half of each group with the shortest mean path length is dropped (ties at
+    the median stay). This is the forest form of the central filter: unlike the
+    median-absolute-deviation rule it can keep two separate dense clumps of one
+    community, at the price of training ``trees`` small trees per group.
+    """
+    axes = _estimation(spark, data_dir, asof).axes
+    return isolation_filter(axes, G, ["user_id"], trees=trees, sample_size=sample_size, seed=seed).select(
+        "xq_code", "axis", "user_id", "value", "path")
+
+
 def outlier_ratio(spark: SparkSession, data_dir: str, asof: dt.date = defaults.DEFAULT_ASOF,
                   t1: float = defaults.T1) -> DataFrame:
     """Share of central points farther than t1 standard deviations from their median."""

@@ -1,8 +1,11 @@
 """Operators on small rows built here, including odd rows, against their definitions."""
 
 import datetime as dt
+import math
 import random
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from cellsight.functions.numeric import parse_numeric_text
 from cellsight.functions.period import first_day_after, previous_month, two_previous_months
 from cellsight.operators.binning import bin_by_class
 from cellsight.operators.cluster1d import cluster_extents, dbscan_labels
+from cellsight.operators.isolation import expected_depth, isolation_filter, isolation_path_lengths, tree_steps
 from cellsight.operators.order_stats import median_and_mad, quantiles, value_counts
 from cellsight.operators.ranking import global_row_number
 from cellsight.operators.spatial import points_in_boxes
@@ -198,3 +202,63 @@ def test_global_row_number_is_a_total_order(spark):
     assert sorted(r["k"] for r in numbered) == list(range(1, 501))
     by_k = sorted(numbered, key=lambda r: r["k"])
     assert [(r["a"], r["b"]) for r in by_k] == sorted(data)
+
+
+def _descend_tree(values, rng, x):
+    """Brute force: grow the same tree node by node and follow x down to its leaf."""
+    ordered = sorted(values)
+    max_depth = math.ceil(math.log2(max(len(ordered), 2)))
+    nodes = {}
+
+    def grow(part, depth, path):
+        if depth >= max_depth or len(part) <= 1 or part[0] == part[-1]:
+            nodes[path] = ("leaf", depth + expected_depth(len(part)))
+            return
+        cut = rng.uniform(part[0], part[-1])
+        if cut >= part[-1]:
+            cut = part[0]
+        nodes[path] = ("cut", cut)
+        grow([v for v in part if v <= cut], depth + 1, path + "L")
+        grow([v for v in part if v > cut], depth + 1, path + "R")
+
+    grow(ordered, 0, "")
+    path = ""
+    while nodes[path][0] == "cut":
+        path += "L" if x <= nodes[path][1] else "R"
+    return nodes[path][1]
+
+
+def test_isolation_tree_steps_match_descent():
+    gen = random.Random(5)
+    for trial in range(20):
+        values = [round(gen.gauss(0, 1), 2) for _ in range(gen.randint(1, 60))] + [3.0, 3.0]
+        steps = tree_steps(np.array(values), np.random.default_rng(trial))
+        for x in values + [-10.0, 10.0, 0.0]:
+            via_steps = sum(d for at, d in steps if at < x)
+            assert via_steps == pytest.approx(_descend_tree(values, np.random.default_rng(trial), x))
+
+
+def test_expected_depth_values():
+    assert expected_depth(1) == 0.0 and expected_depth(2) == 1.0
+    assert expected_depth(256) == pytest.approx(10.2448, abs=1e-3)
+
+
+def test_isolation_filter_drops_far_points(spark):
+    gen = random.Random(3)
+    rows = [("a", i, round(gen.uniform(0, 1), 3)) for i in range(300)]
+    rows += [("a", 1000 + i, v) for i, v in enumerate([40.0, 55.0, -30.0, 80.0])]
+    rows += [("b", i, 7.0) for i in range(5)]  # one repeated value: nothing to isolate
+    rows += [("c", 0, 1.0), ("c", 1, 2.0), ("c", 2, 100.0)]
+    df = spark.createDataFrame(rows, "k string, id int, value double")
+    kept = isolation_filter(df, ["k"], ["id"], trees=50, sample_size=64, seed=1)
+    got = {(r["k"], r["id"]) for r in kept.collect()}
+    assert not any(("a", 1000 + i) in got for i in range(4))
+    assert 152 <= sum(1 for k, _ in got if k == "a") <= 170
+    assert {i for k, i in got if k == "b"} == set(range(5))
+    assert ("c", 2) not in got and len([1 for k, _ in got if k == "c"]) >= 1
+    again = isolation_filter(df.repartition(7), ["k"], ["id"], trees=50, sample_size=64, seed=1)
+    assert {(r["k"], r["id"]) for r in again.collect()} == got
+    paths = isolation_path_lengths(df, ["k"], ["id"], trees=50, sample_size=64, seed=1)
+    by_value = {(r["k"], r["value"]): r["path"] for r in paths.collect()}
+    assert max(by_value[("a", v)] for v in (40.0, 55.0, -30.0, 80.0)) < min(
+        p for (k, v), p in by_value.items() if k == "a" and 0 <= v <= 1)
