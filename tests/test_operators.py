@@ -16,6 +16,7 @@ from cellsight.operators.cluster1d import cluster_extents, dbscan_labels
 from cellsight.operators.isolation import expected_depth, isolation_filter, isolation_path_lengths, tree_steps
 from cellsight.operators.order_stats import median_and_mad, quantiles, value_counts
 from cellsight.operators.ranking import global_row_number
+from cellsight.operators.segments import kmeans_labels
 from cellsight.operators.spatial import points_in_boxes
 from cellsight.plans.boxes import count_users_in_boxes, reconcile_routes, size_gate
 
@@ -262,3 +263,16 @@ def test_isolation_filter_drops_far_points(spark):
     by_value = {(r["k"], r["value"]): r["path"] for r in paths.collect()}
     assert max(by_value[("a", v)] for v in (40.0, 55.0, -30.0, 80.0)) < min(
         p for (k, v), p in by_value.items() if k == "a" and 0 <= v <= 1)
+
+
+def test_kmeans_labels_ignore_input_order(spark):
+    gen = random.Random(11)
+    rows = [(f"u{i:04d}", gen.gauss(cx, 0.3), gen.gauss(cy, 0.3))
+            for i, (cx, cy) in enumerate([(0, 0), (5, 5), (0, 5), (5, 0)] * 40)]
+    rows += [("dup1", 2.5, 2.5), ("dup2", 2.5, 2.5)]
+    df = spark.createDataFrame(rows, "uid string, a double, b double")
+    first = {r["uid"]: r["cluster_label"] for r in kmeans_labels(df, ["uid"], ["a", "b"], k=4, seed=3).collect()}
+    shuffled = df.orderBy(F.rand(9)).repartition(5)
+    second = {r["uid"]: r["cluster_label"] for r in kmeans_labels(shuffled, ["uid"], ["a", "b"], k=4, seed=3).collect()}
+    assert first == second and set(first.values()) == {0, 1, 2, 3}
+    assert first["dup1"] == first["dup2"]
