@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from cellsight.operators.order_stats import quantiles
+from cellsight.session import materialize
 
 EULER_GAMMA = 0.5772156649015329
 
@@ -157,10 +158,13 @@ def isolation_filter(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]
                      seed: int = 42) -> DataFrame:
     """Rows of ``rows`` whose mean isolation path length is at least the group median."""
     keys = list(keys)
+    # The rows feed the group sizes, the samples, the value counts and the final
+    # selection; pinning them computes the input plan once.
+    rows = materialize(rows.withColumn(value, F.col(value).cast("double")))
     paths = isolation_path_lengths(rows, keys, row_id, value, trees, sample_size, seed)
     path_counts = paths.groupBy(*keys, "path").agg(F.sum("cnt").alias("cnt"))
     medians = quantiles(path_counts, keys, {"_median_path": (0.5, "linear")}, value="path")
     kept = (paths.join(medians, keys)
             .filter(F.col("path") >= F.col("_median_path"))
             .select(*keys, value, "path"))
-    return rows.withColumn(value, F.col(value).cast("double")).join(kept, keys + [value])
+    return rows.join(kept, keys + [value])

@@ -50,11 +50,14 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, box_key: str = "xq_code
     large = proper.filter(n_fine > max_fine_cells).select(*box_cols)
 
     pts = points.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    # Scalar subqueries over the same scan; the optimizer merges them into one aggregate.
-    lat_range = (_cell(pts.select(F.min("latitude")).scalar(), coarse_cell),
-                 _cell(pts.select(F.max("latitude")).scalar(), coarse_cell))
-    lon_range = (_cell(pts.select(F.min("longitude")).scalar(), coarse_cell),
-                 _cell(pts.select(F.max("longitude")).scalar(), coarse_cell))
+    # Extent of the points, one aggregate row: the coarse cells of large boxes
+    # are clipped to it, so a box far larger than the data expands to few cells.
+    extent = pts.agg(F.min("latitude"), F.max("latitude"), F.min("longitude"), F.max("longitude")).first()
+    if extent[0] is None:
+        return points.select(F.lit(None).cast(boxes.schema[box_key].dataType).alias(box_key),
+                             *points.columns).limit(0)
+    lat_range = (_cell(F.lit(extent[0]), coarse_cell), _cell(F.lit(extent[1]), coarse_cell))
+    lon_range = (_cell(F.lit(extent[2]), coarse_cell), _cell(F.lit(extent[3]), coarse_cell))
 
     def join_level(box_cells: DataFrame, size: float) -> DataFrame:
         keyed = pts.select("*", _cell(F.col("longitude"), size).alias("_cx"),
