@@ -1,4 +1,4 @@
-"""Standardisation: whole-table (scalar subqueries) or per class (broadcast of a tiny table)."""
+"""Standardisation: whole-table (one aggregate row) or per class (broadcast of a tiny table)."""
 
 from __future__ import annotations
 
@@ -12,21 +12,27 @@ def standardize(df: DataFrame, cols: Sequence[str], sample: bool = False,
                 zero_when_constant: bool = True) -> DataFrame:
     """Replace each column by (x - mean) / std over the whole frame.
 
-    Means and deviations are scalar subqueries over the same input; the optimizer
-    merges them into one aggregate that runs once, with partial aggregation on
-    every task. ``sample`` picks the sample deviation, else the population one.
+    All means and deviations come from one aggregate over the input (partial
+    aggregation on every task, one row at the end), which the plan then carries
+    as constants. ``sample`` picks the sample deviation, else the population one.
     A zero deviation gives 0 (or null when ``zero_when_constant`` is false).
     """
+    cols = list(cols)
     std = F.stddev_samp if sample else F.stddev_pop
+    aggs = []
+    for i, c in enumerate(cols):
+        aggs += [F.avg(c).alias(f"m{i}"), std(c).alias(f"s{i}")]
+    stats = df.agg(*aggs).first()
     scaled = {}
-    for c in cols:
-        mean = df.select(F.avg(c)).scalar()
-        dev = df.select(std(c)).scalar()
-        z = F.try_divide(F.col(c) - mean, dev)
-        if zero_when_constant:
-            z = F.when(F.col(c).isNull(), F.lit(None)).when(dev == 0, F.lit(0.0)).otherwise(z)
+    for i, c in enumerate(cols):
+        mean, dev = stats[f"m{i}"], stats[f"s{i}"]
+        if mean is None or dev is None:
+            scaled[c] = F.lit(None).cast("double")
+            continue
+        if dev == 0:
+            z = F.when(F.col(c).isNull(), F.lit(None)).otherwise(F.lit(0.0 if zero_when_constant else None))
         else:
-            z = F.when(dev == 0, F.lit(None)).otherwise(z)
+            z = (F.col(c) - F.lit(float(mean))) / F.lit(float(dev))
         scaled[c] = z.cast("double")
     return df.withColumns(scaled)
 
