@@ -153,7 +153,7 @@ def prospect_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anova_f_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """ANOVA F score of each of the fifteen features against the target, 12 best marked."""
-    scores = anova_f(prospect_rows(spark, data_dir), MODEL_FEATURES, "is_target")
+    scores = anova_f(materialize(prospect_rows(spark, data_dir)), MODEL_FEATURES, "is_target")
     return top_k_flags(scores, 12)
 
 
