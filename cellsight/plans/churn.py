@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -132,12 +133,15 @@ class ChurnModelling:
 
     @cached_property
     def models(self) -> dict:
-        """Best model per scoring, refit on the whole training part."""
-        fitted = {}
-        for scoring in SCORINGS:
-            c, tol = self.best_params[scoring]
-            fitted[scoring] = fit_logistic(self.train, c, tol)
-        return fitted
+        """Best model per scoring, refit on the whole training part.
+
+        Scoring rules that pick the same parameters share one fit; distinct fits
+        run as concurrent Spark jobs.
+        """
+        params = sorted(set(self.best_params.values()))
+        with ThreadPoolExecutor(max_workers=len(params)) as pool:
+            by_params = dict(zip(params, pool.map(lambda ct: fit_logistic(self.train, *ct), params)))
+        return {scoring: by_params[self.best_params[scoring]] for scoring in SCORINGS}
 
     def holdout_report(self) -> DataFrame:
         parts = [self.models[s].transform(self.test).select(F.lit(s).alias("scoring"), "label", "prediction")
