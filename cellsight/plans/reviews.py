@@ -105,10 +105,13 @@ def tfidf_l2(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tf-idf over the whole corpus: smoothed idf ln((1+n)/(1+df)) + 1, L2 per review."""
     reviews = review_scan(spark, data_dir)
-    n = reviews.select(F.count(F.lit(1))).scalar()
-    counts = term_counts(spark, data_dir)
+    n = reviews.count()
+    # Pinned: the counts feed both the document frequencies and the weights.
+    # Frequencies are an aggregate (partial per task) joined back, not a window
+    # by term, so a term found in most reviews does not land in one task.
+    counts = materialize(term_counts(spark, data_dir))
     df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
-    idf = F.log((1 + n) / (1 + F.col("_df"))) + 1
+    idf = F.log(F.lit(float(1 + n)) / (1 + F.col("_df"))) + 1
     return _l2(counts.join(df, "term"), F.col("count") * idf)
 
 
