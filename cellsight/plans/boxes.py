@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellsight import defaults
@@ -472,6 +472,31 @@ def box_reconcile(spark: SparkSession, data_dir: str, asof: dt.date = defaults.D
     return MonthlyBoxRun(spark, data_dir, asof).routed.select("xq_code", "route")
 
 
+ROUTES = ["original", "right", "wrong"]
+
+
+def route_counts_of(routed: DataFrame) -> DataFrame:
+    """(route, communities, share): how many reconciled communities took each route; zero kept."""
+    counted = routed.groupBy("route").agg(F.count(F.lit(1)).alias("_c"))
+    routes = routed.sparkSession.createDataFrame([(r,) for r in ROUTES], "route string")
+    total = F.sum("communities").over(Window.partitionBy())
+    # The three-row route table keeps routes nobody took; the share window runs
+    # over those three rows only.
+    return (routes.join(counted, "route", "left")
+            .select("route", F.coalesce(F.col("_c"), F.lit(0)).cast("long").alias("communities"))
+            .select("route", "communities",
+                    F.when(total > 0, F.col("communities") / total).otherwise(F.lit(0.0)).alias("share")))
+
+
+def box_route_counts(spark: SparkSession, data_dir: str, asof: dt.date = defaults.DEFAULT_ASOF) -> DataFrame:
+    """Number and share of reconciled communities per route (original, right, wrong) in the month.
+
+    A rising share of ``wrong`` means the source boxes drift from where the
+    residents actually are at night.
+    """
+    return route_counts_of(MonthlyBoxRun(spark, data_dir, asof).routed)
+
+
 def corrected_boxes(spark: SparkSession, data_dir: str, asof: dt.date = defaults.DEFAULT_ASOF) -> DataFrame:
     """Corrected box set: model box where the source was wrong, source box where it was right."""
     return MonthlyBoxRun(spark, data_dir, asof).corrected
@@ -824,3 +849,12 @@ select user_id, xq_code, month_id, pre_night_latitude, pre_night_longitude, load
             load_time nulls first, xq_code nulls first, pre_night_latitude nulls first,
             pre_night_longitude nulls first) - 1) / count(*) over ()) as integer) as batch
 from night_positions"""
+
+BOX_ROUTE_COUNTS_SQL = f"""
+with reconciled as ({BOX_RECONCILE_SQL}),
+routes as (select * from (values ('original'), ('right'), ('wrong')) t(route)),
+counted as (select r.route, count(x.route) as communities
+            from routes r left join reconciled x on x.route = r.route group by r.route)
+select route, communities,
+       case when sum(communities) over () > 0 then communities / sum(communities) over () else 0.0 end as share
+from counted"""
