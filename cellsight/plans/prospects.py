@@ -329,6 +329,14 @@ class ProspectRun:
             "cluster_label", F.col("is_target").alias("label"), F.col("label_pred").alias("prediction"))
         return classification_report(confusion_counts(test, ["cluster_label"]), ["cluster_label"])
 
+    def segment_report(self) -> DataFrame:
+        """Hold-out report per segment with the segment's majority-class share beside it."""
+        test = self.predictions.filter(~F.col("is_train"))
+        majority = test.groupBy("cluster_label").agg(
+            (F.greatest(F.count_if(F.col("is_target") == 1), F.count_if(F.col("is_target") != 1))
+             / F.count(F.lit(1))).alias("majority_share"))
+        return self.holdout_report().join(majority, "cluster_label")
+
     def wide_result(self) -> DataFrame:
         users = _users(self.spark, self.data_dir)
         flags = reason_flags_of(users, read_table(self.spark, self.data_dir, "terminal_history"),
@@ -338,6 +346,16 @@ class ProspectRun:
         return preds.join(flags, "user_id", "left").join(prefs, "user_id", "left").select(*WIDE_COLUMNS)
 
 
+def prospect_segment_report(spark: SparkSession, data_dir: str, variant: str = "forest",
+                            seed: int = defaults.DEFAULT_SEED) -> DataFrame:
+    """Per segment: hold-out precision, recall, F1, support, accuracy and counts of its model.
+
+    ``majority_share`` beside each segment is the accuracy of always guessing its
+    larger class, the floor a useful model should stay above month by month.
+    """
+    return ProspectRun(spark, data_dir, variant, seed).segment_report()
+
+
 def rf_topk_features(spark: SparkSession, data_dir: str, seed: int = defaults.DEFAULT_SEED) -> DataFrame:
     """Per segment, the 11 most important features of a 150-tree random forest."""
     return ProspectRun(spark, data_dir, "logistic", seed).importance_frame()

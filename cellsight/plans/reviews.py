@@ -235,6 +235,11 @@ class ReviewModelling:
                         F.count(F.lit(1)).alias("rows"))
 
 
+def review_grade_report(spark: SparkSession, data_dir: str, seed: int = defaults.DEFAULT_SEED) -> DataFrame:
+    """Hold-out log loss, accuracy and row count of the review grade classifier."""
+    return ReviewModelling(spark, data_dir, seed).holdout_metrics()
+
+
 def review_embeddings(spark: SparkSession, data_dir: str, seed: int = defaults.DEFAULT_SEED) -> DataFrame:
     """Ten-dimensional vectors of tokens seen at least three times in the corpus."""
     return ReviewModelling(spark, data_dir, seed).vectors

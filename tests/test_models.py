@@ -77,6 +77,17 @@ def test_forest_importances(prospect_run):
         assert values == sorted(values, reverse=True) and sum(values) <= 1 + 1e-9
 
 
+def test_prospect_segment_report_laws(prospect_run):
+    report = prospect_run.segment_report().collect()
+    test = prospect_run.predictions.filter(~F.col("is_train"))
+    sizes = {r["cluster_label"]: r["count"] for r in test.groupBy("cluster_label").count().collect()}
+    assert {r["cluster_label"] for r in report} == set(sizes)
+    for r in report:
+        assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == sizes[r["cluster_label"]]
+        assert 0.5 <= r["majority_share"] <= 1
+    assert len(report) == 5 * len(sizes)
+
+
 def test_prospect_quality(prospect_run):
     preds = prospect_run.predictions.filter(~F.col("is_train"))
     stats = preds.groupBy("cluster_label").agg(
