@@ -276,3 +276,13 @@ def test_kmeans_labels_ignore_input_order(spark):
     second = {r["uid"]: r["cluster_label"] for r in kmeans_labels(shuffled, ["uid"], ["a", "b"], k=4, seed=3).collect()}
     assert first == second and set(first.values()) == {0, 1, 2, 3}
     assert first["dup1"] == first["dup2"]
+
+
+def test_class1_probability_of_one_class_model(spark):
+    from pyspark.ml.classification import RandomForestClassifier
+    from cellsight.operators.models import assemble, class1_probability
+    rows = [(float(i), 0.0) for i in range(10)]
+    df = assemble(spark.createDataFrame(rows, "x double, label double"), ["x"])
+    model = RandomForestClassifier(numTrees=3, seed=1).fit(df)
+    got = model.transform(df).select(class1_probability(model.transform(df)).alias("p")).collect()
+    assert {r["p"] for r in got} == {0.0}
