@@ -245,6 +245,10 @@ class ProspectRun:
     seed: int = defaults.DEFAULT_SEED
     thresholds: ReasonThresholds = ReasonThresholds()
     parallelism: int = 6
+    # The importance forests (150 trees, depth 15) each hold large node tables
+    # on the driver while they train; two at a time keep a 1 GB driver heap
+    # enough for tens of thousands of users, where six at once run out of it.
+    importance_parallelism: int = 2
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -281,7 +285,7 @@ class ProspectRun:
 
     @cached_property
     def importances(self) -> dict[int, list[tuple[str, float]]]:
-        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
+        with ThreadPoolExecutor(max_workers=self.importance_parallelism) as pool:
             return dict(pool.map(self._fit_importances, self.clusters))
 
     def importance_frame(self) -> DataFrame:
