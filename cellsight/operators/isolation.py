@@ -6,10 +6,10 @@ holding it plus the expected depth of the points still together in that leaf.
 The forest is therefore a step function of the value, which keeps the work in
 Spark at any group size:
 
-1. **sampling** - each tree sees ``sample_size`` rows of its group (all rows when
-   the group is smaller), drawn without replacement by a seeded hash of the row,
-   so a hot group contributes only about ``sample_size`` rows per tree to the
-   shuffle;
+1. **sampling** - each tree sees ``sample_size`` rows of its group, drawn
+   without replacement by a seeded hash of the row, so a hot group contributes
+   only about ``sample_size`` rows per tree to the shuffle; a group no larger
+   than one sample is shipped once and every tree sees all of it;
 2. **training** - ``applyInPandas`` over the group keys: every Python call holds
    the samples of one group's trees (at most about ``trees * sample_size`` values,
    whatever the group's size) and returns each tree as step rows ``(at, delta)``:
@@ -106,7 +106,11 @@ def isolation_path_lengths(rows: DataFrame, keys: Sequence[str], row_id: Sequenc
         u = F.pmod(F.xxhash64(F.lit(f"iforest:{seed}"), t, *ident), F.lit(1 << 40)).cast("double") / float(1 << 40)
         return F.struct(t.alias("tree"), u.alias("u"))
 
-    drawn = F.filter(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), draw), lambda s: s["u"] < p)
+    # A group no larger than one sample gives every tree all of its rows: those
+    # rows travel once, marked for all trees (-1), instead of once per tree.
+    every_tree = F.array(F.struct(F.lit(-1).alias("tree"), F.lit(0.0).alias("u")))
+    per_tree = F.filter(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), draw), lambda s: s["u"] < p)
+    drawn = F.when(F.col("_n") <= sample_size, every_tree).otherwise(per_tree)
     samples = (rows.join(sizes, keys)
                .select(*keys, F.col(value).cast("double").alias("_v"), F.explode(drawn).alias("_d"))
                .select(*keys, "_v", "_d.tree", "_d.u"))
@@ -118,11 +122,15 @@ def isolation_path_lengths(rows: DataFrame, keys: Sequence[str], row_id: Sequenc
 
     def train(pdf: pd.DataFrame) -> pd.DataFrame:
         key_values = [pdf[k].iloc[0] for k in keys]
-        kept = pdf.sort_values(["tree", "u"], kind="stable").groupby("tree", sort=True).head(sample_size)
+        if (pdf["tree"] == -1).all():
+            samples = [(t, pdf["_v"].to_numpy()) for t in range(trees)]
+        else:
+            kept = pdf.sort_values(["tree", "u"], kind="stable").groupby("tree", sort=True).head(sample_size)
+            samples = [(int(t), part["_v"].to_numpy()) for t, part in kept.groupby("tree", sort=True)]
         trees_out, ats, deltas = [], [], []
-        for tree, sample in kept.groupby("tree", sort=True):
+        for tree, values in samples:
             rng = np.random.default_rng(_tree_seed(seed, key_values, int(tree)))
-            for at, delta in tree_steps(sample["_v"].to_numpy(), rng):
+            for at, delta in tree_steps(values, rng):
                 trees_out.append(int(tree))
                 ats.append(at)
                 deltas.append(delta)
