@@ -4,8 +4,9 @@ Rows are first reduced to ``(keys..., value, cnt)``: one row per distinct value
 a group. That reduction is an ordinary aggregation with map-side combining, so a
 hot group costs no more than its number of *distinct* values (for coordinates:
 the resolution of the positions over the community's extent), not its row count.
-Ranks come from a running sum of ``cnt`` in value order; the value at rank r is
-the one whose running-sum interval contains r.
+Ranks come from a running sum of ``cnt`` in value order, computed across
+partitions so that no group has to fit one task; the value at rank r is the one
+whose running-sum interval contains r.
 """
 
 from __future__ import annotations
@@ -15,18 +16,59 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellsight.session import materialize
+
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
     """``(keys..., value, cnt)``: how many rows hold each value of each group."""
     return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _with_running_counts(vc: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    group = Window.partitionBy(*keys)
-    ordered = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return vc.select("*",
-                     F.sum("cnt").over(group).alias("_n"),
-                     F.sum("cnt").over(ordered).alias("_cum"))
+# Largest number of distinct values a group may have for its running count to
+# run as one window task; larger groups take the cross-partition path.
+MAX_GROUP_ROWS = 1_000_000
+
+
+def largest_group_size(vc: DataFrame, keys: Sequence[str]) -> int:
+    """Rows of the largest group of ``vc`` (one small aggregate)."""
+    return vc.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows")).first()[0] or 0
+
+
+def _with_running_counts(vc: DataFrame, keys: Sequence[str], value: str,
+                         max_group_rows: int = MAX_GROUP_ROWS, largest: int | None = None) -> DataFrame:
+    """Add ``_n`` (group size) and ``_cum`` (rows up to and including this value).
+
+    The size of the largest group is checked first (one small aggregate, or
+    ``largest`` when the caller knows a bound, e.g. from a superset). When
+    every group is within ``max_group_rows`` the running count is a window per
+    group. Otherwise it is built across partitions, so one group's values may
+    span many tasks: Spark range-partitions and sorts the table by (keys, value);
+    each partition sums its slice of a group locally, and the slice totals - one
+    row per (partition, group) - give every slice its offset. The sorted table
+    is pinned so that slices and rows see the same partition boundaries.
+    """
+    keys = list(keys)
+    if largest is None:
+        largest = largest_group_size(vc, keys)
+    if largest <= max_group_rows:
+        group = Window.partitionBy(*keys)
+        ordered = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return vc.select("*", F.sum("cnt").over(group).alias("_n"), F.sum("cnt").over(ordered).alias("_cum"))
+    tagged = materialize(vc.orderBy(*keys, value).select("*", F.spark_partition_id().alias("_pid")))
+    local = (Window.partitionBy("_pid", *keys).orderBy(value)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    with_local = tagged.select("*", F.sum("cnt").over(local).alias("_local"))
+    slices = tagged.groupBy("_pid", *keys).agg(F.sum("cnt").alias("_slice"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    renamed = {k: f"_key{i}" for i, k in enumerate(keys)}
+    offsets = slices.select(
+        F.col("_pid").alias("_opid"), *[F.col(k).alias(renamed[k]) for k in keys],
+        F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_slice").over(Window.partitionBy(*keys)).alias("_n"))
+    cond = [with_local["_pid"] == offsets["_opid"]] + [with_local[k].eqNullSafe(offsets[renamed[k]]) for k in keys]
+    joined = with_local.join(offsets, cond)
+    return joined.select(*[with_local[c] for c in vc.columns], offsets["_n"],
+                         (offsets["_offset"] + with_local["_local"]).alias("_cum"))
 
 
 def _value_at_rank(rank: Column, value: str) -> Column:
@@ -36,7 +78,8 @@ def _value_at_rank(rank: Column, value: str) -> Column:
 
 
 def quantiles(vc: DataFrame, keys: Sequence[str], probs: dict[str, tuple[float, str]],
-              value: str = "value", with_count: bool = False) -> DataFrame:
+              value: str = "value", with_count: bool = False,
+              max_group_rows: int = MAX_GROUP_ROWS, largest: int | None = None) -> DataFrame:
     """Exact quantiles per group from a value-count table.
 
     ``probs`` maps an output name to ``(p, method)``. With values sorted as
@@ -44,7 +87,7 @@ def quantiles(vc: DataFrame, keys: Sequence[str], probs: dict[str, tuple[float,
     (v(ceil h) - v(floor h)); ``midpoint`` gives (v(floor h) + v(ceil h)) / 2.
     The median is ``(0.5, 'midpoint')``. Groups with no rows do not appear.
     """
-    ranked = _with_running_counts(vc, keys, value)
+    ranked = _with_running_counts(vc, keys, value, max_group_rows, largest)
     n = F.col("_n")
     aggs, finals = [], []
     for name, (p, method) in probs.items():
@@ -65,13 +108,17 @@ def quantiles(vc: DataFrame, keys: Sequence[str], probs: dict[str, tuple[float,
     return out if with_count else out.drop("n")
 
 
-def median_and_mad(vc: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
+def median_and_mad(vc: DataFrame, keys: Sequence[str], value: str = "value",
+                   largest: int | None = None) -> DataFrame:
     """Per group: n, median m and median absolute deviation d = median(|x - m|)."""
-    med = quantiles(vc, keys, {"median": (0.5, "midpoint")}, value, with_count=True)
+    if largest is None:
+        largest = largest_group_size(vc, keys)
+    med = quantiles(vc, keys, {"median": (0.5, "midpoint")}, value, with_count=True, largest=largest)
     deviations = (vc.join(med, list(keys))
                   .select(*keys, F.abs(F.col(value) - F.col("median")).alias("_dev"), "cnt")
                   .groupBy(*keys, "_dev").agg(F.sum("cnt").alias("cnt")))
-    mad = quantiles(deviations, keys, {"mad": (0.5, "midpoint")}, "_dev")
+    # Each group has at most as many distinct deviations as distinct values.
+    mad = quantiles(deviations, keys, {"mad": (0.5, "midpoint")}, "_dev", largest=largest)
     return med.join(mad, list(keys))
 
 

@@ -286,3 +286,27 @@ def test_class1_probability_of_one_class_model(spark):
     model = RandomForestClassifier(numTrees=3, seed=1).fit(df)
     got = model.transform(df).select(class1_probability(model.transform(df)).alias("p")).collect()
     assert {r["p"] for r in got} == {0.0}
+
+
+def test_quantiles_of_a_group_spread_over_partitions(spark):
+    gen = random.Random(21)
+    hot = [("hot", round(gen.uniform(0, 100), 2)) for _ in range(6000)]
+    small = [("s1", 1.0), ("s1", 3.0), ("s2", 5.0), (None, 2.0), (None, 4.0)]
+    df = spark.createDataFrame(hot + small, "k string, value double")
+    probs = {"p20": (0.2, "linear"), "med": (0.5, "midpoint")}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        # A limit of 100 values per group sends the hot group down the cross-partition path.
+        spread = {r["k"]: r for r in quantiles(value_counts(df, ["k"]), ["k"], probs, with_count=True,
+                                               max_group_rows=100).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    whole = {r["k"]: r for r in quantiles(value_counts(df, ["k"]), ["k"], probs, with_count=True).collect()}
+    assert spread == whole
+    got = spread
+    for key, rows in (("hot", hot), ("s1", small[:2]), ("s2", small[2:3]), (None, small[3:])):
+        vals = np.sort([v for _, v in rows])
+        assert got[key]["n"] == len(vals)
+        assert got[key]["p20"] == pytest.approx(np.percentile(vals, 20))
+        h = (len(vals) - 1) * 0.5
+        assert got[key]["med"] == pytest.approx((vals[math.floor(h)] + vals[math.ceil(h)]) / 2)
