@@ -39,8 +39,17 @@ def once(value: Column, use) -> Column:
 
 
 def _repeated_windows(hashes: Column) -> Column:
-    """Words covered by 3-word windows that occur more than once; ``hashes`` has one hash per window."""
-    by_hash = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    """Words covered by 3-word windows that occur more than once; ``hashes`` has one hash per window.
+
+    A 64-bit mask of the repeated hashes first drops most other windows, so that few
+    have to be sorted with their places.
+    """
+    again = once(F.sort_array(hashes), lambda s: F.filter(s, lambda h, i: h == F.get(s, i - 1)))
+    mask = F.aggregate(again, F.lit(0).cast("long"), lambda m, h: m.bitwiseOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(h, F.lit(64)).cast("int"))))
+    places = once(mask, lambda m: F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), lambda i: F.getbit(
+        m, F.pmod(F.get(hashes, i), F.lit(64)).cast("int")) == 1))
+    by_hash = F.sort_array(F.transform(places, lambda i: F.struct(F.get(hashes, i).alias("h"), i.alias("i"))))
     repeated = once(by_hash, lambda s: F.filter(s, lambda x, i: (
         (i > 0) & (F.get(s, i - 1)["h"] == x["h"])) | F.coalesce(F.get(s, i + 1)["h"] == x["h"], F.lit(False))))
     starts = F.sort_array(F.transform(repeated, lambda x: x["i"]))
