@@ -77,4 +77,5 @@ def shingles(words: np.ndarray, width: int = 5) -> np.ndarray:
     total = np.full(count, used, dtype="u8")
     for j in range(used):
         total += words[j:j + count] * _POSITION[j]
-    return np.unique(mix(total))
+    found = np.sort(mix(total))
+    return found[np.r_[True, found[1:] != found[:-1]]]
