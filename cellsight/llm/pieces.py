@@ -29,8 +29,8 @@ MARK = "▁"
 MODEL = "piece_bpe_32k.model"
 WORD_CUT = re.compile(r" *[^ \n]+| +|\n")
 ROWS_AT_ONCE = 256
-KEPT_WORDS = 400_000
-_STAND_IN = ""  # no piece holds these private characters
+KEPT_WORDS = 1_000_000
+_STAND_IN = "\ufdd0"  # a code point that is never a character stands for a mark inside a text
 
 
 class Pieces:
