@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 
 def standardize(df: DataFrame, cols: Sequence[str], sample: bool = False,
-                zero_when_constant: bool = True) -> DataFrame:
+                zero_when_constant: bool = True, like: DataFrame | None = None) -> DataFrame:
     """Replace each column by (x - mean) / std over the whole frame.
 
     All means and deviations come from one aggregate over the input (partial
     aggregation on every task, one row at the end), which the plan then carries
     as constants. ``sample`` picks the sample deviation, else the population one.
+    They are those of ``like`` if given, as when new rows are scored by a fitted model.
     A zero deviation gives 0 (or null when ``zero_when_constant`` is false).
     """
     cols = list(cols)
@@ -22,7 +23,7 @@ def standardize(df: DataFrame, cols: Sequence[str], sample: bool = False,
     aggs = []
     for i, c in enumerate(cols):
         aggs += [F.avg(c).alias(f"m{i}"), std(c).alias(f"s{i}")]
-    stats = df.agg(*aggs).first()
+    stats = (df if like is None else like).agg(*aggs).first()
     scaled = {}
     for i, c in enumerate(cols):
         mean, dev = stats[f"m{i}"], stats[f"s{i}"]

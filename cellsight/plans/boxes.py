@@ -29,6 +29,7 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cellsight import defaults
 from cellsight.functions.period import previous_month
@@ -42,8 +43,8 @@ from cellsight.session import materialize
 from cellsight.sources.boxes import EDGES, read_master, source_box_validation
 from cellsight.sources.positions import (classify_positions, last_month_positions, quarantined_positions,
                                          read_positions_month, valid_positions)
-from cellsight.sources.tables import read_table
-from cellsight.sources.writers import write_dated, write_partitions
+from cellsight.sources.tables import SCHEMAS, read_table
+from cellsight.sources.writers import write_dated
 
 G = ["xq_code", "axis"]
 
@@ -549,12 +550,12 @@ def read_master_table(spark: SparkSession, master_dir: str, data_dir: str) -> Da
     The master is a Parquet table partitioned by ``run_date``: the seed sits in
     ``run_date=seed`` and every monthly run appends its own partition.
     """
+    schema = StructType([*SCHEMAS["master_boxes"], StructField("run_date", StringType())])
     try:
-        return spark.read.parquet(master_dir)
+        return spark.read.schema(schema).parquet(master_dir)
     except AnalysisException:
-        write_partitions(read_master(spark, data_dir).withColumn("run_date", F.lit("seed")),
-                         master_dir, ["run_date"])
-        return spark.read.parquet(master_dir)
+        write_dated(read_master(spark, data_dir), master_dir, "seed")
+        return spark.read.schema(schema).parquet(master_dir)
 
 
 def run_community_box_monthly_job(spark: SparkSession, data_dir: str, out_dir: str,
@@ -584,7 +585,7 @@ def run_community_box_monthly_job(spark: SparkSession, data_dir: str, out_dir: s
     write_dated(run.routed, os.path.join(out_dir, "routes"), stamp, ["route"])
     write_dated(run.corrected, os.path.join(out_dir, "corrected"), stamp)
     new = materialize(run.new_boxes)
-    write_partitions(new.withColumn("run_date", F.lit(stamp)), master_dir, ["run_date"])
+    write_dated(new, master_dir, stamp)
     write_dated(new, os.path.join(out_dir, "added"), stamp)
     month = f"{run.run_ts.year}-{run.run_ts.month}"
     log = new.agg(F.count(F.lit(1)).alias("added")).select(F.lit(month).alias("month"), "added")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cellsight import defaults
 from cellsight.functions.hashing import fold_of, in_share, unit_hash
 from cellsight.functions.period import previous_month, two_previous_months
-from cellsight.operators.binning import bin_by_class
+from cellsight.operators.binning import bin_by_class, equal_width_bin
 from cellsight.operators.metrics import classification_report, confusion_counts, macro_scores
 from cellsight.operators.models import (assemble, class1_probability, cross_validate_logistic,
                                         fit_logistic)
@@ -62,10 +62,15 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize(lines, FEATURES)
 
 
+def complete_rows(lines: DataFrame) -> DataFrame:
+    """Broadband rows with every measure, time on net binned per class."""
+    binned = bin_by_class(lines, "on_net_dur", "if_loss", "on_net_dur_cla")
+    return binned.dropna("any", subset=FEATURES + ["on_net_dur", "on_net_dur_cla"])
+
+
 def features_of(lines: DataFrame) -> DataFrame:
     """Churn rows from broadband rows: bins per class, complete rows, scaled features."""
-    binned = bin_by_class(lines, "on_net_dur", "if_loss", "on_net_dur_cla")
-    complete = binned.dropna("any", subset=FEATURES + ["on_net_dur", "on_net_dur_cla"])
+    complete = complete_rows(lines)
     scaled = standardize(complete, FEATURES)
     return scaled.select("brand_id", "month_id", *FEATURES, "on_net_dur_cla",
                          F.col("if_loss").cast("double").alias("if_loss"))
@@ -163,6 +168,34 @@ class ChurnModelling:
         return out.filter(F.col("label_pred") == 1).dropDuplicates(["scoring", "brand_user"])
 
 
+    def prediction_list(self) -> DataFrame:
+        """Accounts of the month before the run date likely to leave, scored without their own label.
+
+        Measures are scaled like the training rows; time on net is binned over all scored
+        rows together, so accounts with equal measures get equal probabilities.
+        """
+        lines = read_table(self.spark, self.data_dir, "broadband_lines").filter(
+            F.col("month_id") == previous_month(self.asof)).dropna("any", subset=FEATURES + ["on_net_dur"])
+        low, high = lines.agg(F.min("on_net_dur"), F.max("on_net_dur")).first()
+        binned = lines.withColumn("on_net_dur_cla", equal_width_bin(F.col("on_net_dur"), F.lit(low), F.lit(high)))
+        training = complete_rows(period_two_months(self.spark, self.data_dir, self.asof))
+        rows = materialize(assemble(standardize(binned, FEATURES, like=training), MODEL_FEATURES)
+                           .select("brand_id", "features").dropDuplicates(["brand_id"]))
+        scored = []
+        for s in SCORINGS:
+            pred = self.models[s].transform(rows)
+            scored.append(pred.select(F.lit(s).alias("scoring"), F.col("brand_id").alias("brand_user"),
+                                      class1_probability(pred).alias("label_prob_pred")))
+        return scored[0].unionByName(scored[1]).unionByName(scored[2]).filter("label_prob_pred >= 0.5").select(
+            "scoring", "brand_user", F.lit(1).alias("label_pred"), "label_prob_pred")
+
+
+def churn_prediction_list(spark: SparkSession, data_dir: str, asof: dt.date = defaults.DEFAULT_ASOF,
+                          seed: int = defaults.DEFAULT_SEED) -> DataFrame:
+    """Accounts predicted to leave, per scoring rule, whatever their own label says."""
+    return ChurnModelling(spark, data_dir, asof, seed).prediction_list()
+
+
 def churn_grid_search(spark: SparkSession, data_dir: str, asof: dt.date = defaults.DEFAULT_ASOF,
                       seed: int = defaults.DEFAULT_SEED) -> DataFrame:
     """Cross-validated macro scores of logistic regression over C x tol, per scoring rule."""
@@ -197,6 +230,7 @@ def run_churn_warning_job(spark: SparkSession, data_dir: str, out_dir: str,
         model.write().overwrite().save(os.path.join(out_dir, "models", f"{scoring}_{stamp}"))
     preds = run.predictions()
     write_dated(preds, os.path.join(out_dir, "predictions"), stamp, ["scoring"])
+    write_dated(run.prediction_list(), os.path.join(out_dir, "prediction_list"), stamp, ["scoring"])
     return preds
 
 

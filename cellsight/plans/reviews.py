@@ -163,10 +163,18 @@ def review_index_sequences(spark: SparkSession, data_dir: str, length: int = 100
     return tok.select(*K).join(seqs, K, "left").select(*K, fixed_length_tail(vals, length).alias("seq"))
 
 
-def train_embeddings(tok: DataFrame, seed: int, max_iter: int = 25, partitions: int = 1):
-    """Word2Vec model: 10 dimensions, window 5, min count 3, step 0.01."""
+def train_embeddings(tok: DataFrame, seed: int, max_iter: int = 25, rows_per_partition: int = 50_000):
+    """Word2Vec model: 10 dimensions, window 5, min count 3, step 0.01.
+
+    The number of tasks follows the number of reviews, and rows are dealt and ordered by
+    their keys, so that one seed gives the same vectors whatever the layout of the input.
+    No review is cut: the longest sets the limit on sentence length.
+    """
+    rows, longest = tok.agg(F.count(F.lit(1)), F.max(F.size("tokens"))).first()
+    partitions = max(1, -(-rows // rows_per_partition))
+    tok = tok.repartition(partitions, *K).sortWithinPartitions(*K)
     w2v = Word2Vec(vectorSize=EMBEDDING_SIZE, windowSize=5, minCount=3, stepSize=0.01, maxIter=max_iter,
-                   seed=seed, numPartitions=partitions, inputCol="tokens", outputCol="_mean")
+                   seed=seed, numPartitions=partitions, maxSentenceLength=max(1, longest or 1), inputCol="tokens", outputCol="_mean")
     return w2v.fit(tok.select("tokens"))
 
 
@@ -235,6 +243,26 @@ class ReviewModelling:
                         F.count(F.lit(1)).alias("rows"))
 
 
+    def grade_classes(self) -> DataFrame:
+        """Hold-out precision, recall and counts of every grade that occurs or is predicted."""
+        test = self.predictions().filter(~F.col("is_train"))
+        hit = (F.col("grade") == F.col("grade_pred")).cast("long")
+        one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+        sides = F.array(
+            F.struct(F.col("grade").alias("grade"), one.alias("support"), none.alias("predicted"), hit.alias("hits")),
+            F.struct(F.col("grade_pred").alias("grade"), none.alias("support"), one.alias("predicted"), none.alias("hits")))
+        counts = test.select(F.inline(sides)).groupBy("grade").agg(
+            *[F.sum(c).alias(c) for c in ("support", "predicted", "hits")])
+        share = lambda of: F.coalesce(F.try_divide("hits", of), F.lit(0.0))
+        return counts.select("grade", share("predicted").alias("precision"), share("support").alias("recall"),
+                             "support", "predicted")
+
+
+def review_grade_classes(spark: SparkSession, data_dir: str, seed: int = defaults.DEFAULT_SEED) -> DataFrame:
+    """Precision, recall and support of the review grade classifier for each grade."""
+    return ReviewModelling(spark, data_dir, seed).grade_classes()
+
+
 def review_grade_report(spark: SparkSession, data_dir: str, seed: int = defaults.DEFAULT_SEED) -> DataFrame:
     """Hold-out log loss, accuracy and row count of the review grade classifier."""
     return ReviewModelling(spark, data_dir, seed).holdout_metrics()

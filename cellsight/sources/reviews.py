@@ -1,27 +1,34 @@
 """Review lines: one dictionary literal ``{'key': 'text', ...}`` per line.
 
 A line is well formed when it is a brace-enclosed, comma-separated list of
-``'key': 'text'`` pairs in single quotes. Parsing is two regular expressions on
-the JVM - one to validate the whole line, one to pull out the pairs - so no line
-is ever evaluated as code.
+``'key': 'text'`` pairs in single quotes. Each pair is replaced by a mark, and what is
+left must be the marks between braces; no expression repeats a group, so a line may
+hold any number of pairs. No line is ever evaluated as code.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsight.sources.tables import read_table
 
 _PAIR = r"'([^']*)'\s*:\s*'([^']*)'"
-WELL_FORMED = r"\A\s*\{\s*" + _PAIR + r"(\s*,\s*" + _PAIR + r")*\s*\}\s*\z"
+_MARK = "\ue000"  # private character that stands for a pair
 REVIEW_KEYS = ["file_name", "line_no", "review_key"]
 
 
+def well_formed(line: Column) -> Column:
+    """Whether the whole line is a list of at least one pair between braces."""
+    rest = F.regexp_replace(F.regexp_replace(line, _PAIR, _MARK), r"\s+", "")
+    pairs = F.regexp_count(line, F.lit(_PAIR))
+    return (pairs > 0) & (rest == F.concat(F.lit("{"), F.repeat(F.lit(_MARK + ","), pairs - 1), F.lit(_MARK + "}")))
+
+
 def classify_review_lines(lines: DataFrame) -> DataFrame:
     """Attach ``reason`` (null for well-formed lines)."""
     reason = (F.when(F.col("line").isNull() | (F.trim(F.col("line")) == ""), F.lit("empty line"))
-              .when(~F.col("line").rlike(WELL_FORMED), F.lit("not a dictionary literal")))
+              .when(~well_formed(F.col("line")), F.lit("not a dictionary literal")))
     return lines.select("*", reason.alias("reason"))
 
 

@@ -17,5 +17,12 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
 
 
 def write_dated(df: DataFrame, path: str, run_date: str, extra_partitions: list[str] | None = None) -> None:
-    """Write ``df`` under ``run_date=<run_date>``, replacing an earlier write of that date."""
-    write_partitions(df.withColumn("run_date", F.lit(run_date)), path, ["run_date"] + (extra_partitions or []))
+    """Write ``df`` under ``run_date=<run_date>``, replacing everything written for that date before.
+
+    The whole date is replaced, so a rerun with fewer partitions or without rows leaves
+    nothing of the earlier run behind.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if extra_partitions:
+        writer = writer.partitionBy(*extra_partitions)
+    writer.parquet(f"{path}/run_date={run_date}")

@@ -1,12 +1,12 @@
 """Master box update fed by a stream of night positions.
 
-Position files are read with Structured Streaming. Every micro-batch is staged
-under its batch id (a replayed batch overwrites its own staging), then each
-month whose 90-day lateness horizon the stream has passed - by the highest
-load_time seen - is processed once, in ascending order, by the monthly box job
+Position files are read with Structured Streaming. Every micro-batch is only staged, by
+month and batch id (a replayed batch overwrites its own staging). After all files that are
+there have been read, each month whose 90-day lateness horizon the stream has passed - by
+the highest load_time seen - is processed once, in ascending order, by the monthly box job
 (run date = first day of the next month, run time = that day 00:00 UTC) over the
-month's rows that are not late. Months still open when the stream ends are
-processed then. Processed months are recorded durably after their master append,
+month's rows that are not late; so the order and size of batches do not matter. Months
+still open are processed when the caller says that the stream has ended. Processed months are recorded durably after their master append,
 and the job itself is rerun-safe, so a stop at any point followed by a restart
 neither skips nor repeats a month.
 
@@ -25,12 +25,13 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cellsight.defaults import EPS, MIN_PTS, T1, T2, run_timestamp
 from cellsight.functions.period import first_day_after, month_end_instant
-from cellsight.plans.boxes import run_community_box_monthly_job
+from cellsight.plans.boxes import read_master_table, run_community_box_monthly_job
 from cellsight.session import checkpoint_dir
-from cellsight.sources.boxes import EDGES, read_master
+from cellsight.sources.boxes import EDGES
 from cellsight.sources.positions import classify_positions, valid_positions
 from cellsight.sources.tables import SCHEMAS, table_path
 from cellsight.sources.writers import write_partitions
@@ -78,9 +79,17 @@ class MasterStream:
         done = _read_or_none(self.spark, self.processed_dir)
         return set() if done is None else {r[0] for r in done.select("month").distinct().collect()}
 
+    def staged_rows(self) -> DataFrame | None:
+        """Every row read so far; a filter on the month reads only that month's files."""
+        schema = StructType([*SCHEMAS["night_positions"], StructField("batch_id", LongType())])
+        try:
+            return self.spark.read.schema(schema).parquet(self.staged_dir)
+        except AnalysisException:
+            return None
+
     def process_ready_months(self, stream_ended: bool) -> list[str]:
         """Process every month that is complete and not processed yet, oldest first."""
-        staged = _read_or_none(self.spark, self.staged_dir)
+        staged = self.staged_rows()
         if staged is None:
             return []
         high, = staged.agg(F.unix_micros(F.max("load_time"))).first()
@@ -105,11 +114,15 @@ class MasterStream:
         return ran
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        write_partitions(batch.withColumn("batch_id", F.lit(batch_id)), self.staged_dir, ["batch_id"])
-        self.process_ready_months(stream_ended=False)
+        write_partitions(batch.withColumn("batch_id", F.lit(batch_id)), self.staged_dir, ["month_id", "batch_id"])
+
+    def run(self, max_files_per_trigger: int = 1, stream_ended: bool = True) -> None:
+        """Consume every available file, then close the months that are complete.
 
-    def run(self, max_files_per_trigger: int = 1) -> None:
-        """Consume every available file, then close the months still open."""
+        With ``stream_ended`` false, more files are expected: months that late rows may
+        still reach stay open for the next run. Rows that a later run finds for a month
+        already closed came after its lateness horizon and are left out.
+        """
         reader = (self.spark.readStream.schema(SCHEMAS["night_positions"])
                   .option("maxFilesPerTrigger", max_files_per_trigger))
         if os.path.isfile(self.source_path):
@@ -122,13 +135,11 @@ class MasterStream:
                  .option("checkpointLocation", os.path.join(self.state_dir, "stream_checkpoint"))
                  .trigger(availableNow=True).start())
         query.awaitTermination()
-        self.process_ready_months(stream_ended=True)
+        self.process_ready_months(stream_ended)
 
     def master(self) -> DataFrame:
         """The master after the stream: delivered rows plus every appended row."""
-        table = _read_or_none(self.spark, os.path.join(self.job_dir, "master"))
-        if table is None:
-            table = read_master(self.spark, self.data_dir)
+        table = read_master_table(self.spark, os.path.join(self.job_dir, "master"), self.data_dir)
         return table.select("xq_code", *EDGES, "insert_time")
 
 

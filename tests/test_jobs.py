@@ -1,10 +1,12 @@
 """Writing jobs: outputs exist, reruns replace instead of adding, streams resume after a stop."""
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
 from cellsight.plans import boxes, churn
+from cellsight.sources.writers import write_dated
 from cellsight.streaming.master_stream import MasterStream
 
 
@@ -49,6 +51,52 @@ def test_risk_scores_repeat_and_depend_on_seed(spark, sf0001):
     assert a == b and a != c and len(a) == len(set(a))
 
 
+def test_empty_rerun_clears_the_date_and_routes_that_are_gone(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "x int, route string")
+    other = os.path.join(scratch, "out")
+    write_dated(rows, other, "20260101", ["route"])
+    write_dated(rows, other, "20260102", ["route"])
+    write_dated(rows.filter("route = 'a'"), other, "20260102", ["route"])
+    left = spark.read.parquet(other)
+    assert sorted((r["run_date"], r["x"]) for r in left.collect()) == [(20260101, 1), (20260101, 2), (20260102, 1)]
+    write_dated(rows.filter("x > 9"), other, "20260102", ["route"])
+    assert {r["run_date"] for r in spark.read.parquet(other).collect()} == {20260101}
+
+
+def test_first_run_with_an_empty_master(spark, sf001, scratch):
+    tables = os.path.join(scratch, "tables")
+    os.makedirs(tables)
+    for name in ("night_positions", "source_boxes"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(tables, f"{name}.parquet"))
+    delivered = spark.read.parquet(os.path.join(sf001, "master_boxes.parquet"))
+    delivered.limit(0).write.parquet(os.path.join(tables, "master_boxes.parquet"))
+    new = boxes.run_community_box_monthly_job(spark, tables, os.path.join(scratch, "out"))
+    assert new.count() > 0
+    assert boxes.read_master_table(spark, os.path.join(scratch, "out", "master"), tables).count() == new.count()
+
+
+def test_stream_order_and_stops_do_not_matter(spark, sf001, scratch):
+    raw = spark.read.parquet(os.path.join(sf001, "night_positions.parquet")).filter("month_id >= '202605'")
+    files = []
+    for i, part in enumerate(("load_time < '2026-06-20'", "load_time >= '2026-06-20'")):
+        raw.filter(part).coalesce(1).write.parquet(os.path.join(scratch, f"part-{i}"))
+        [file] = [f for f in os.listdir(os.path.join(scratch, f"part-{i}")) if f.endswith(".parquet")]
+        files.append(os.path.join(scratch, f"part-{i}", file))
+    masters = {}
+    for name, order, stops in (("rising", files, False), ("falling", files[::-1], False), ("stopped", files, True)):
+        folder = os.path.join(scratch, name)
+        os.makedirs(folder)
+        stream = MasterStream(spark, sf001, os.path.join(scratch, f"{name}-state"), source_path=folder)
+        for i, file in enumerate(order):
+            shutil.copyfile(file, os.path.join(folder, f"{i}.parquet"))  # read in the order of their times
+            os.utime(os.path.join(folder, f"{i}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
+            if stops or file == order[-1]:
+                stream.run(stream_ended=file == order[-1])
+        masters[name] = sorted(map(tuple, stream.master().collect()))
+    assert masters["rising"] == masters["falling"] == masters["stopped"]
+    assert len(masters["rising"]) > spark.read.parquet(os.path.join(sf001, "master_boxes.parquet")).count()
+
+
 def _split_source(spark, data_dir, folder, parts):
     raw = spark.read.parquet(os.path.join(data_dir, "night_positions.parquet"))
     ranged = raw.repartitionByRange(parts, "load_time").sortWithinPartitions("load_time")
@@ -69,7 +117,7 @@ def test_stream_restart_gives_the_same_master(spark, sf0001, scratch):
     for f in files[:2]:
         os.link(os.path.join(full, f), os.path.join(partial, f))
     resumed = MasterStream(spark, sf0001, os.path.join(scratch, "two"), source_path=partial)
-    resumed.run()
+    resumed.run(stream_ended=False)
     for f in files[2:]:
         os.link(os.path.join(full, f), os.path.join(partial, f))
     resumed.run()

@@ -70,3 +70,12 @@ def test_vector_slice_lengths(spark):
     df = spark.createDataFrame([([float(i) for i in range(n)],) for n in (14, 15, 20)], "f array<double>")
     got = [r["s"] for r in df.filter(F.size("f") >= 15).select(F.slice("f", 11, 8).alias("s")).collect()]
     assert [len(s) for s in got] == [5, 8] and got[0][0] == 10.0
+
+
+def test_a_review_line_may_hold_many_pairs(spark):
+    from cellsight.sources.reviews import classify_review_lines, reviews_of
+    # made up for the test
+    line = "{" + ", ".join(f"'k{i}': 'good {i}'" for i in range(20_000)) + "}"
+    rows = spark.createDataFrame([("f", 1, line), ("f", 2, line[:-1]), ("f", 3, "{}")],
+                                 "file_name string, line_no int, line string")
+    assert reviews_of(classify_review_lines(rows)).count() == 20_000
