@@ -93,7 +93,7 @@ def brute_components(given: list[str | None]) -> dict[int, int]:
 @pytest.mark.parametrize("crowd", [64, 3])
 def test_near_copies_equal_brute_force(docs, empty, monkeypatch, crowd):
     monkeypatch.setattr(near_copies, "CROWD", crowd)
-    monkeypatch.setattr(near_copies, "LED_PAIRS", (crowd, crowd))
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 4_000_000 if crowd > 3 else 4000)
     found = {r["doc_id"]: r["component_id"] for r in near_copies.with_components(docs).collect()}
     assert found == brute_components(texts())
     assert near_copies.with_components(empty).count() == 0
