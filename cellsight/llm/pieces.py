@@ -18,21 +18,30 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MARK = "▁"
 MODEL = "piece_bpe_32k.model"
 WORD_CUT = re.compile(r" *[^ \n]+| +|\n")
-ROWS_AT_ONCE = 256
+BYTES_AT_ONCE = 8 << 20  # of texts whose words are walked together
 KEPT_WORDS = 1_000_000
 _STAND_IN = "\ufdd0"  # a code point that is never a character stands for a mark inside a text
 
 
+class Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
+
+
 class Pieces:
     """A merge vocabulary read from a SentencePiece model file."""
 
@@ -54,8 +63,12 @@ class Pieces:
             self.spelled[i] = piece.replace(MARK, " ").encode()
         for b, i in enumerate(self.bytes):
             self.spelled[i] = bytes([b])
-        self.fits: dict[str, bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.fits: dict[str, dict[str, bool]] = {"": {}}  # by left piece, then by right piece
+        self.forget_words()
+
+    def forget_words(self) -> None:
+        self.numbers = Numbers()
+        self.word_ids, self.begins = np.empty(0, "i4"), np.zeros(1, "i8")  # of the words in order of their numbers
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours, best score first, until no two make a piece."""
@@ -73,9 +86,7 @@ class Pieces:
 
     def can_follow(self, left: str, right: str) -> bool:
         """Whether merging keeps the two pieces apart; the answer is remembered."""
-        if len(self.fits) > 4 * KEPT_WORDS:
-            self.fits.clear()
-        fit = self.fits[left + "\n" + right] = self.merged(left + right) == ([left, right] if left else [right])
+        fit = self.fits[left][right] = self.merged(left + right) == ([left, right] if left else [right])
         return fit
 
     def _piece_ids(self, piece: str) -> list[int]:
@@ -83,53 +94,57 @@ class Pieces:
             return [self.ids[piece]]
         return [self.bytes[b] for b in (MARK if piece == _STAND_IN else piece).encode()]
 
-    def learn_words(self, words: set[str]) -> None:
-        """Segment new marked words, walking their trie depth first."""
-        last, before = [""], ""  # last[i]: last piece of the first i characters
-        endings, fits, can_follow = self.endings, self.fits, self.can_follow
-        for word in sorted(words):
+    def segmented(self, words: list[str]) -> list[list[int]]:
+        """Ids of each marked word; the words' trie is walked depth first."""
+        last, after, before = [""], [self.fits[""]], ""  # last[i]: last piece of the first i characters; after[i]: what may follow it
+        endings, fits, ids, can_follow = self.endings, self.fits, self.ids, self.can_follow
+        out: list[list[int]] = [[]] * len(words)
+        for number in sorted(range(len(words)), key=words.__getitem__):
+            word = words[number]
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
                 shared += 1
-            del last[shared + 1:]
+            del last[shared + 1:], after[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                start, last_piece = end - 1, None
-                while start >= 0:
-                    piece = word[start:end]
-                    whole = endings.get(piece)
-                    if whole is None and start < end - 1:
-                        break
-                    if whole or start == end - 1:
-                        left = last[start]
-                        fit = fits.get(left + "\n" + piece)
-                        if fit or fit is None and can_follow(left, piece):
-                            last_piece = piece
+                start = end - 1
+                piece = word[start]
+                whole = True  # a single character stands for itself or its bytes
+                while True:
+                    if whole:
+                        fit = after[start].get(piece)
+                        if fit or fit is None and can_follow(last[start], piece):
                             break
                     start -= 1
-                last.append(last_piece)
+                    piece = word[start:end]
+                    whole = endings[piece]
+                last.append(piece)
+                after.append(fits.setdefault(piece, {}))
             before, end, found = word, len(word), []
             while end:
                 found.append(last[end])
                 end -= len(last[end])
-            self.words[word] = tuple(chain.from_iterable(map(self._piece_ids, reversed(found))))
+            found.reverse()
+            own = [ids.get(piece) for piece in found]
+            out[number] = list(chain.from_iterable(map(self._piece_ids, found))) if None in own else own
+        return out
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's begin."""
-        cut = []
-        for text in texts:
-            marked = " " + text.replace(MARK, _STAND_IN) if text else ""
-            cut.append(WORD_CUT.findall(marked))
-        known = self.words
-        if len(known) > KEPT_WORDS:
-            known.clear()
-        fresh = set(chain.from_iterable(cut)).difference(known)
-        if fresh:
-            spaced = {w: w.replace(" ", MARK) for w in fresh}
-            self.learn_words(set(spaced.values()))
-            for word, marked in spaced.items():
-                known[word] = known[marked] if word == marked else known.pop(marked)
-        found = [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), "i4") for words in cut]
-        return np.concatenate(found), np.cumsum([0, *map(len, found)])
+        if len(self.numbers) > KEPT_WORDS:
+            self.forget_words()
+        if len(self.fits) > KEPT_WORDS:
+            self.fits = {"": {}}
+        cut = [WORD_CUT.findall(" " + text.replace(MARK, _STAND_IN)) if text else [] for text in texts]
+        ends, known = np.cumsum([0, *map(len, cut)]), len(self.numbers)
+        numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(cut)), "i8", ends[-1])
+        if len(self.numbers) > known:
+            fresh = self.segmented([word.replace(" ", MARK) for word in islice(self.numbers, known, None)])
+            self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum([*map(len, fresh)])])
+            self.word_ids = np.concatenate([self.word_ids, np.fromiter(chain.from_iterable(fresh), "i4")])
+        begins = self.begins[numbers]
+        placed = np.concatenate([[0], np.cumsum(self.begins[numbers + 1] - begins)])
+        found = self.word_ids[np.repeat(begins - placed[:-1], np.diff(placed)) + np.arange(placed[-1])]
+        return found, placed[ends]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.spelled.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
@@ -156,14 +171,17 @@ def with_ids(docs: DataFrame, text: str = "text", tokenizer_dir: str | None = No
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         model, flat, sizes = pieces(model_file), [np.empty(0, "i4")], [np.zeros(1, "i8")]
-        for at in range(0, len(texts), ROWS_AT_ONCE):
-            ids, begins = model.encode(texts.slice(at, ROWS_AT_ONCE).to_pylist())
+        part = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype("i8")) // BYTES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        for first, after in zip(cuts, cuts[1:]):
+            ids, begins = model.encode(texts.slice(first, after - first).to_pylist())
             flat.append(ids)
             sizes.append(np.diff(begins))
         offsets = pa.array(np.cumsum(np.concatenate(sizes)).astype("i4"))
         return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(flat)), mask=texts.is_null())
 
-    return docs.withColumn("ids", encode(text))
+    # marked so that Spark computes the ids once, however many columns are made from them
+    return docs.withColumn("ids", encode.asNondeterministic()(text))
 
 
 def with_text(encoded: DataFrame, out: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
