@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 MARK = "▁"
 MODEL = "piece_bpe_32k.model"
 WORD_CUT = re.compile(r" *[^ \n]+| +|\n")
-BYTES_AT_ONCE = 8 << 20  # of texts whose words are walked together
-KEPT_WORDS = 1_000_000
+BYTES_AT_ONCE = 2 << 20  # of texts whose words are walked together
+KEPT_WORDS = 400_000
 _STAND_IN = "\ufdd0"  # a code point that is never a character stands for a mark inside a text
 
 
