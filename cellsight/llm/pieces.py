@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
@@ -25,12 +26,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 MARK = "▁"
+IDS = ArrayType(IntegerType())
 MODEL = "piece_bpe_32k.model"
 WORD_CUT = re.compile(r" *[^ \n]+| +|\n")
-BYTES_AT_ONCE = 2 << 20  # of texts whose words are walked together
-KEPT_WORDS = 400_000
+BYTES_AT_ONCE = 1 << 20  # of texts whose words are walked together
+KEPT_WORDS = 200_000
 _STAND_IN = "\ufdd0"  # a code point that is never a character stands for a mark inside a text
 
 
@@ -159,6 +162,35 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL)
 
 
+def _parts(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about BYTES_AT_ONCE of text."""
+    for batch in batches:
+        sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy(zero_copy_only=False).astype("i8")
+        part = np.cumsum(sizes) // BYTES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
+        yield from (batch.slice(first, after - first) for first, after in zip(cuts, cuts[1:]))
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], text: str, model_file: str) -> Iterator[pa.RecordBatch]:
+    """The rows with their ids as last column."""
+    model = pieces(model_file)
+    for batch in _parts(batches, text):
+        ids, begins = model.encode(batch[text].to_pylist())
+        yield batch.append_column("ids", pa.ListArray.from_arrays(
+            pa.array(begins.astype("i4")), pa.array(ids), mask=batch[text].is_null()))
+
+
+def _spelled(batches: Iterator[pa.RecordBatch], out: str, model_file: str) -> Iterator[pa.RecordBatch]:
+    """The rows with the text of their ids as last column."""
+    model = pieces(model_file)
+    for batch in batches:
+        ids = batch["ids"]
+        flat, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
+        yield batch.append_column(out, pa.array([
+            model.decode(flat[a:b]) if known else None
+            for a, b, known in zip(offsets, offsets[1:], ids.is_valid().to_pylist())], pa.string()))
+
+
 def with_ids(docs: DataFrame, text: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
     """Every row with ``ids``, the SentencePiece ids of its whole text.
 
@@ -166,40 +198,27 @@ def with_ids(docs: DataFrame, text: str = "text", tokenizer_dir: str | None = No
     gives an empty result; a column named ``ids`` is replaced. The model file must lie under
     the same path on every executor.
     """
-    model_file = model_path(tokenizer_dir)
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        model, flat, sizes = pieces(model_file), [np.empty(0, "i4")], [np.zeros(1, "i8")]
-        part = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype("i8")) // BYTES_AT_ONCE
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
-        for first, after in zip(cuts, cuts[1:]):
-            ids, begins = model.encode(texts.slice(first, after - first).to_pylist())
-            flat.append(ids)
-            sizes.append(np.diff(begins))
-        offsets = pa.array(np.cumsum(np.concatenate(sizes)).astype("i4"))
-        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(flat)), mask=texts.is_null())
-
-    # marked so that Spark computes the ids once, however many columns are made from them
-    return docs.withColumn("ids", encode.asNondeterministic()(text))
+    model_file, rows = model_path(tokenizer_dir), docs.drop("ids")
+    return rows.mapInArrow(lambda batches: _encoded(batches, text, model_file),
+                           StructType([*rows.schema, StructField("ids", IDS)]))
 
 
 def with_text(encoded: DataFrame, out: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
-    """Every row with the text that its ``ids`` spell; null ids give null."""
-    model_file = model_path(tokenizer_dir)
+    """Every row with the text that its ``ids`` spell; null ids give null. A column named ``out`` is replaced."""
+    model_file, rows = model_path(tokenizer_dir), encoded.drop(out)
+    return rows.mapInArrow(lambda batches: _spelled(batches, out, model_file),
+                           StructType([*rows.schema, StructField(out, StringType())]))
 
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        model = pieces(model_file)
-        flat, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
-        return pa.array([model.decode(flat[a:b]) if known else None
-                         for a, b, known in zip(offsets, offsets[1:], ids.is_valid().to_pylist())], pa.string())
 
-    return encoded.withColumn(out, decode("ids"))
+def with_round_trip(docs: DataFrame, text: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
+    """Every row with ``ids`` and ``decoded``, the text that they spell, both made in one pass."""
+    model_file, rows = model_path(tokenizer_dir), docs.drop("ids", "decoded")
+    return rows.mapInArrow(lambda batches: _spelled(_encoded(batches, text, model_file), "decoded", model_file),
+                           StructType([*rows.schema, StructField("ids", IDS), StructField("decoded", StringType())]))
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's ids, and whether they spell its text again."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return with_text(with_ids(docs), "decoded").select(
+    return with_round_trip(docs).select(
         "doc_id", F.size("ids").alias("n_ids"), "ids", F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
