@@ -131,6 +131,22 @@ def test_ids_equal_the_library_and_spell_the_text(docs, empty):
         if r["text"] is not None and pieces.MARK not in r["text"]:
             assert r["ids"] == model.encode(r["text"])
     assert pieces.with_ids(empty).count() == 0
+    given = docs.withColumn("ids", F.lit("clash"))
+    assert pieces.with_round_trip(given).filter(~F.col("decoded").eqNullSafe(F.col("text"))).count() == 0
+
+
+def test_blocks_connect_what_all_pairs_connect():
+    draw = np.random.default_rng(5)
+    base = draw.integers(0, 1 << 63, 150, dtype="u8")
+    sets = [np.unique(np.r_[base[draw.random(150) > cut], draw.integers(0, 1 << 63, 4, dtype="u8")])
+            for cut in draw.choice([0.02, 0.08, 0.15, 0.3], 80)]
+    names = np.arange(80)
+    for x, y in near_copies.block_links(sets, np.ones(80, dtype=bool), np.arange(80), 80):
+        names[names == names[y]] = names[x]
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            both = len(np.intersect1d(a, b))
+            assert 100 * both < 80 * (len(a) + len(b) - both) or names[i] == names[j]
 
 
 def test_top_products_equal_brute_force(spark):
