@@ -1,10 +1,10 @@
 """Find licence notices in long texts through their rare words.
 
-Every notice template is indexed by its words' positions. A text is looked up only by
-the licence words in it that are rarest in the whole corpus. Each place of such a word
-says where a template would have to begin; there, the template's key phrase must
-stand word for word. The share of the template's other words in their places scores
-the match. Four plain phrases are reported at every place, whatever the templates say.
+Every notice template has an anchor: the word of its key phrase that is rarest in the
+whole corpus. Each place of an anchor in a text says where the template would have to
+begin; there, the template's key phrase must stand word for word. The share of the
+template's words in their places scores the match. Four plain phrases are reported at
+every place, whatever the templates say.
 """
 
 from __future__ import annotations
@@ -36,8 +36,7 @@ TEMPLATES = [
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     ("cc-by", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution"),
 ]
-RARE_WORDS = 6          # licence words by which a text is looked up
-RARE_BELOW = 0.1        # a word in more texts than this share says nothing
+RARE_WORDS = 6          # words by which a text is looked up
 
 
 def words_of(text: str | Column) -> Column:
@@ -49,14 +48,16 @@ def strings(values: list[str]) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
-def rare_licence_words(words: DataFrame) -> list[str]:
-    """Template words from rarest to commonest over all rows of ``words`` (one array each), the common ones left out."""
-    vocabulary = sorted({w for _, notice, _ in TEMPLATES for w in notice.split()})
-    counted = words.select(F.explode(F.array_append(F.array_intersect(strings(vocabulary), "words"), F.lit("")))
-                           .alias("word")).groupBy("word").count().collect()
-    counts = {r["word"]: r["count"] for r in counted}
-    rows = counts.pop("", 0)
-    return [w for w, n in sorted(counts.items(), key=lambda x: (x[1], x[0])) if n <= RARE_BELOW * rows or n == 1]
+def notice_anchors(words: DataFrame) -> dict[int, str]:
+    """Template number and the word of its key phrase that stands in the fewest rows of ``words`` (one array each).
+
+    However common that word is, every place of the key phrase has it. Rarest words come first.
+    """
+    vocabulary = sorted({w for _, _, key in TEMPLATES for w in key.split()})
+    counted = words.select(F.explode(F.array_intersect(strings(vocabulary), "words")).alias("word")).groupBy("word").count()
+    counts = {r["word"]: r["count"] for r in counted.collect()}
+    rarest = [min((counts.get(w, 0), w) for w in key.split()) for _, _, key in TEMPLATES]
+    return {t: rarest[t][1] for t in sorted(range(len(TEMPLATES)), key=rarest.__getitem__)}
 
 
 def _phrase_places(words: Column) -> Column:
@@ -75,22 +76,27 @@ def _phrase_places(words: Column) -> Column:
         for phrase, label in PHRASES.items()])))
 
 
-def _notice_matches(words: Column, rare: list[str]) -> Column:
-    """(label, score) of every template whose key phrase stands where a rare word says it should."""
+def _key_at(notice: str, key: str) -> int:
+    """Words of ``notice`` before its key phrase."""
+    return notice[:notice.index(key)].count(" ")
+
+
+def _notice_matches(words: Column, anchors: dict[int, str]) -> Column:
+    """(label, score) of every template whose key phrase stands where its anchor word says it should."""
     notices = F.array(*[
-        F.struct(F.lit(label).alias("label"), F.lit(notice[:notice.index(key)].count(" ")).alias("key_at"),
+        F.struct(F.lit(label).alias("label"), F.lit(_key_at(notice, key)).alias("key_at"),
                  strings(key.split()).alias("key"), strings(notice.split()).alias("words"))
         for label, notice, key in TEMPLATES])
-    postings = F.array(*[F.struct(F.lit(word).alias("word"), F.lit(t).alias("notice"), F.lit(at).alias("at"))
-                         for t, (_, notice, _) in enumerate(TEMPLATES)
-                         for at, word in enumerate(notice.split()) if word in rare])
-    looked_up = F.slice(F.array_intersect(strings(rare), words), 1, RARE_WORDS)
+    places = {t: notice.split().index(anchors[t], _key_at(notice, key)) for t, (_, notice, key) in enumerate(TEMPLATES)}
+    postings = F.array(*[F.struct(F.lit(anchors[t]).alias("word"), F.lit(t).alias("notice"), F.lit(at).alias("at"))
+                         for t, at in places.items()])
+    looked_up = F.slice(F.array_intersect(strings(list(dict.fromkeys(anchors.values()))), words), 1, RARE_WORDS)
     hits = once(looked_up, lambda top: F.when(F.size(top) > 0, F.filter(
         F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
         lambda x: F.array_contains(top, x["word"]))))
-    begins = F.array_distinct(F.flatten(F.transform(hits, lambda hit: F.transform(
+    begins = F.flatten(F.transform(hits, lambda hit: F.transform(
         F.filter(postings, lambda p: p["word"] == hit["word"]),
-        lambda p: F.struct(p["notice"].alias("notice"), (hit["at"] - p["at"]).alias("start"))))))
+        lambda p: F.struct(p["notice"].alias("notice"), (hit["at"] - p["at"]).alias("start")))))
 
     def verified(begin: Column) -> Column:
         return once(F.get(notices, begin["notice"]), lambda notice: F.when(
@@ -118,12 +124,10 @@ def with_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     added = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
     rows = docs.drop(*added)
-    rare = rare_licence_words(docs.select(words_of(text).alias("words")))
-    matches = (lambda w: _notice_matches(w, rare)) if rare else (
-        lambda w: F.lit(None).cast("array<struct<label:string,score:double>>"))
+    anchors = notice_anchors(docs.select(words_of(text).alias("words")))
     found = once(words_of(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), _phrase_places(w).alias("places"),
-        F.coalesce(matches(w), F.array().cast("array<struct<label:string,score:double>>")).alias("notices")))
+        F.coalesce(_notice_matches(w, anchors), F.array().cast("array<struct<label:string,score:double>>")).alias("notices")))
     places, notices = F.col("_found.places"), F.col("_found.notices")
     best = F.coalesce(F.array_max(F.transform(notices, lambda m: m["score"])), F.lit(0.0))
     return rows.select("*", F.explode(F.array(found)).alias("_found")).select(

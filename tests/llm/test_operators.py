@@ -122,6 +122,14 @@ def test_licences(spark, empty):
     assert licences.with_licences(empty).count() == 0
 
 
+def test_notices_are_found_however_common_they_are(spark):
+    # made-up texts that carry usual notices
+    notices = {label: notice for label, notice, _ in licences.TEMPLATES if label in ("bsd", "mpl", "cc-by-nc")}
+    given = [(label, f"some words {notice} more words") for label, notice in notices.items() for _ in range(4)]
+    rows = licences.with_licences(spark.createDataFrame(given + [("", "plain words")], "label string, text string")).collect()
+    assert all(r["label"] in r["labels"].split(",") and r["score"] == (1.0 if r["label"] else 0.0) for r in rows)
+
+
 def test_ids_equal_the_library_and_spell_the_text(docs, empty):
     import sentencepiece
 
