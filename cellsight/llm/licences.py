@@ -36,7 +36,6 @@ TEMPLATES = [
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     ("cc-by", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution"),
 ]
-RARE_WORDS = 6          # words by which a text is looked up
 
 
 def words_of(text: str | Column) -> Column:
@@ -48,16 +47,15 @@ def strings(values: list[str]) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
-def notice_anchors(words: DataFrame) -> dict[int, str]:
-    """Template number and the word of its key phrase that stands in the fewest rows of ``words`` (one array each).
+def notice_anchors(words: DataFrame) -> list[str]:
+    """For each template, the word of its key phrase that stands in the fewest rows of ``words`` (one array each).
 
-    However common that word is, every place of the key phrase has it. Rarest words come first.
+    However common that word is, every place of the key phrase has it.
     """
     vocabulary = sorted({w for _, _, key in TEMPLATES for w in key.split()})
     counted = words.select(F.explode(F.array_intersect(strings(vocabulary), "words")).alias("word")).groupBy("word").count()
     counts = {r["word"]: r["count"] for r in counted.collect()}
-    rarest = [min((counts.get(w, 0), w) for w in key.split()) for _, _, key in TEMPLATES]
-    return {t: rarest[t][1] for t in sorted(range(len(TEMPLATES)), key=rarest.__getitem__)}
+    return [min(key.split(), key=lambda w: (counts.get(w, 0), w)) for _, _, key in TEMPLATES]
 
 
 def _phrase_places(words: Column) -> Column:
@@ -81,7 +79,7 @@ def _key_at(notice: str, key: str) -> int:
     return notice[:notice.index(key)].count(" ")
 
 
-def _notice_matches(words: Column, anchors: dict[int, str]) -> Column:
+def _notice_matches(words: Column, anchors: list[str]) -> Column:
     """(label, score) of every template whose key phrase stands where its anchor word says it should."""
     notices = F.array(*[
         F.struct(F.lit(label).alias("label"), F.lit(_key_at(notice, key)).alias("key_at"),
@@ -90,7 +88,7 @@ def _notice_matches(words: Column, anchors: dict[int, str]) -> Column:
     places = {t: notice.split().index(anchors[t], _key_at(notice, key)) for t, (_, notice, key) in enumerate(TEMPLATES)}
     postings = F.array(*[F.struct(F.lit(anchors[t]).alias("word"), F.lit(t).alias("notice"), F.lit(at).alias("at"))
                          for t, at in places.items()])
-    looked_up = F.slice(F.array_intersect(strings(list(dict.fromkeys(anchors.values()))), words), 1, RARE_WORDS)
+    looked_up = F.array_intersect(strings(sorted(set(anchors))), words)
     hits = once(looked_up, lambda top: F.when(F.size(top) > 0, F.filter(
         F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
         lambda x: F.array_contains(top, x["word"]))))

@@ -130,6 +130,13 @@ def test_notices_are_found_however_common_they_are(spark):
     assert all(r["label"] in r["labels"].split(",") and r["score"] == (1.0 if r["label"] else 0.0) for r in rows)
 
 
+def test_every_notice_of_a_long_file_is_found(spark):
+    # made-up file that carries all usual notices
+    whole = " and ".join(notice for _, notice, _ in licences.TEMPLATES)
+    row = licences.with_licences(spark.createDataFrame([(whole,)], "text string")).first()
+    assert row["labels"] == ",".join(sorted({label for label, _, _ in licences.TEMPLATES}))
+
+
 def test_ids_equal_the_library_and_spell_the_text(docs, empty):
     import sentencepiece
 
