@@ -16,8 +16,6 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellsight.llm.stage import unit_hash
-
 WORD = r"[^\x20\x09-\x0D]"
 SPACE = r"[\x20\x09-\x0D]+"
 SHARES = (0.9, 0.7, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.12, 0.1, 0.08, 0.06, 0.04, 0.03, 0.02, 0.01)
@@ -107,11 +105,23 @@ def length_band() -> Column:
 
 
 def binomial_tail(k: int, n: int, p: float) -> float:
-    """Exact probability of at most ``k`` successes in ``n`` draws."""
-    logs = [math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) + i * math.log(p) + (n - i) * math.log1p(-p)
-            for i in range(k + 1)]
-    top = max(logs)
-    return min(1.0, math.exp(top) * sum(math.exp(x - top) for x in logs))
+    """Exact probability of at most ``k`` successes in ``n`` draws.
+
+    Terms are added from the likeliest outwards, until they no longer change the sum.
+    """
+    def log(i: int) -> float:
+        return (math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1)
+                + i * math.log(p) + (n - i) * math.log1p(-p))
+
+    likeliest = min(k, int((n + 1) * p))
+    top, total = log(likeliest), 0.0
+    for outwards in (range(likeliest, -1, -1), range(likeliest + 1, k + 1)):
+        for i in outwards:
+            term = math.exp(log(i) - top)
+            if term < 1e-20:
+                break
+            total += term
+    return min(1.0, math.exp(top) * total)
 
 
 def proven_cutoffs(good: DataFrame, risk: float = 0.02, error: float = 0.1) -> dict[tuple[int, str], float]:
@@ -136,20 +146,18 @@ def proven_cutoffs(good: DataFrame, risk: float = 0.02, error: float = 0.1) -> d
 
 
 def with_verdicts(docs: DataFrame, labels: DataFrame, text: str = "text", row_id: str = "doc_id",
-                  fit_rows: int = 30_000, risk: float = 0.02) -> DataFrame:
+                  risk: float = 0.02) -> DataFrame:
     """Every row with the counts of STATS, ``base_failed`` and ``kept``.
 
-    ``labels`` has ``row_id`` and quality (1: good). Cutoffs are fitted on about
-    ``fit_rows`` good documents, chosen by a hash of their id; that sample is broadcast.
+    ``labels`` has ``row_id`` and quality (1: good). Cutoffs are fitted on
+    all good documents; their counts are joined to the labels, so no text is shuffled.
     Without labels the base rules decide. Null and empty texts fail; repeated rows get
     equal verdicts; an empty table gives an empty result; columns named like the added
     ones are replaced.
     """
     good = labels.filter("quality = 1").select(row_id).filter(F.col(row_id).isNotNull()).distinct()
-    rate = fit_rows / max(1, good.count())
-    sample = good.filter(unit_hash(F.col(row_id), seed=11) < rate)
-    fitted = docs.select(row_id, text).join(F.broadcast(sample), row_id)
-    cutoffs = proven_cutoffs(with_text_stats(fitted, text), risk)
+    fitted = with_text_stats(docs.select(row_id, text), text).drop(text).join(good, row_id)
+    cutoffs = proven_cutoffs(fitted, risk)
     verdict = ~F.col("base_failed")
     for (band, name), cut in sorted(cutoffs.items()):
         verdict = verdict & ~((length_band() == band) & F.coalesce(F.expr(MEASURES[name][0]) > cut, F.lit(False)))

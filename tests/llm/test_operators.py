@@ -110,6 +110,17 @@ def test_text_counts_and_cutoffs(spark, docs, empty):
         assert not (r["base_failed"] and r["kept"])
     assert quality.with_verdicts(empty, labels.limit(0)).count() == 0
     assert quality.binomial_tail(2, 10, 0.3) == pytest.approx(0.3827827864)
+    assert quality.binomial_tail(9, 10, 0.3) == pytest.approx(1 - 0.3**10)
+
+
+def test_rare_length_bands_get_cutoffs_from_all_labels(spark):
+    # made-up texts: 40,000 short ones, 1,500 longer ones, and a last one full of symbols
+    n_words = F.when(F.col("doc_id") < 40_000, 60).otherwise(250)
+    mark = F.when(F.col("doc_id") == 41_500, "##").otherwise("w")
+    given = spark.range(41_501).withColumnRenamed("id", "doc_id").withColumn(
+        "text", F.array_join(F.transform(F.sequence(F.lit(1), n_words), lambda i: F.concat(mark, i.cast("string"))), " "))
+    labels = given.filter("doc_id < 41500").select("doc_id", F.lit(1).alias("quality"))
+    assert [r["doc_id"] for r in quality.with_verdicts(given, labels).filter("not kept").collect()] == [41_500]
 
 
 def test_licences(spark, empty):
