@@ -25,6 +25,12 @@ def two_previous_months(asof: dt.date) -> tuple[str, str]:
     return month_id(asof, 1), month_id(asof, 2)
 
 
+def snapshot_day(asof: dt.date) -> dt.date:
+    """The 28th of the last full month before the run date: a day that every month has."""
+    month = previous_month(asof)
+    return dt.date(int(month[:4]), int(month[4:]), 28)
+
+
 def first_day_after(month: str) -> dt.date:
     """First day of the month following a yyyyMM month."""
     year, mon = int(month[:4]), int(month[4:])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellsight.functions.numeric import parse_numeric_text
-from cellsight.functions.period import first_day_after, previous_month, two_previous_months
+from cellsight.functions.period import first_day_after, previous_month, snapshot_day, two_previous_months
 from cellsight.operators.binning import bin_by_class
 from cellsight.operators.cluster1d import cluster_extents, dbscan_labels
 from cellsight.operators.isolation import expected_depth, isolation_filter, isolation_path_lengths, tree_steps
@@ -26,6 +26,8 @@ def test_periods():
     assert previous_month(dt.date(2020, 3, 8)) == "202002"
     assert two_previous_months(dt.date(2020, 1, 8)) == ("201912", "201911")
     assert two_previous_months(dt.date(2020, 2, 8)) == ("202001", "201912")
+    assert snapshot_day(dt.date(2020, 1, 31)) == dt.date(2019, 12, 28)
+    assert snapshot_day(dt.date(2020, 8, 1)) == dt.date(2020, 7, 28)
     assert first_day_after("201912") == dt.date(2020, 1, 1)
 
 
