@@ -45,27 +45,44 @@ def _powers(base: int, n: int) -> np.ndarray:
     return known
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word (a run of bytes other than ASCII white space, A-Z as a-z), and each row's first word.
-
-    The second array has one entry more than there are rows: the number of all words.
-    """
-    inside = _IS_WORD[data]
+def word_starts(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = _BYTE) -> np.ndarray:
+    """Where each word starts: words are runs of bytes that have a value, and end with their row."""
+    inside = (values != 0)[data]
     fresh = inside.copy()
     fresh[1:] &= ~inside[:-1]
     begins = offsets[:-1][offsets[:-1] < offsets[1:]]
     fresh[begins] = inside[begins]
-    starts = np.flatnonzero(fresh)
+    return np.flatnonzero(fresh)
+
+
+def hashes_at(data: np.ndarray, starts: np.ndarray, values: np.ndarray = _BYTE) -> np.ndarray:
+    """Hash of every word, from the values of its bytes."""
     hashes = np.empty(len(starts), dtype="u8")
     at = 0
     while at < len(starts):
         upto = max(at + 1, int(np.searchsorted(starts, starts[at] + BLOCK)))
         low, high = starts[at], starts[upto] if upto < len(starts) else len(data)
-        terms = _BYTE[data[low:high]] * _powers(_BASE, high - low)[:high - low]
+        terms = values[data[low:high]] * _powers(_BASE, high - low)[:high - low]
         own = starts[at:upto] - low
         hashes[at:upto] = np.add.reduceat(terms, own) * _powers(_INVERSE, high - low)[own]
         at = upto
-    return mix(hashes), np.searchsorted(starts, offsets)
+    return mix(hashes)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word (a run of bytes other than ASCII white space, A-Z as a-z), and each row's first word.
+
+    The second array has one entry more than there are rows: the number of all words.
+    """
+    starts = word_starts(data, offsets)
+    return hashes_at(data, starts), np.searchsorted(starts, offsets)
+
+
+def byte_values(separators: bytes) -> np.ndarray:
+    """Values for words that also end at these bytes."""
+    values = _BYTE.copy()
+    values[list(separators)] = 0
+    return values
 
 
 def shingles(words: np.ndarray, width: int = 5) -> np.ndarray:
