@@ -38,6 +38,7 @@ SCALE = 1_000_000           # score of a phrase whose parts never stand without
 SLOT_BITS = 25
 SLICE_BYTES = 1 << 23
 _VALUES = byte_values(BREAKS)
+_SEPARATORS = b" \t" + BREAKS
 _IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 _LOWER = np.array([ord(chr(b).lower()) if b < 128 else b for b in range(256)], dtype="u1")
 
@@ -79,69 +80,78 @@ def _is_set(bits: np.ndarray | None, words: Sequence[np.ndarray]) -> np.ndarray
     return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype("u1")) & 1 == 1
 
 
-def tally(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the distinct rows of these columns, and how often each stands there."""
-    key = columns[0].astype("u8")
-    for c in columns[1:]:
-        key = key * np.uint64(0x9E3779B97F4A7C15) + c
-    order = np.argsort(key)
-    new = np.zeros(len(order), dtype=bool)
-    new[:1] = True
-    for c in columns:  # rows that only share a key stay apart
-        new[1:] |= c[order[1:]] != c[order[:-1]]
-    first = np.flatnonzero(new)
-    return order[first], np.diff(np.append(first, len(order)))
+def word_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """A bounded part of the texts at a time: (hashes, rows, pieces, starts, data) of its words.
+
+    Words of one row and piece form phrases; ``starts`` are their first bytes in ``data``.
+    """
+    all_data, all_offsets = text_bytes(texts)
+    row = 0
+    while row < len(texts):
+        upto = max(row + 1, int(np.searchsorted(all_offsets, all_offsets[row] + SLICE_BYTES, side="right")) - 1)
+        offsets = all_offsets[row:upto + 1] - all_offsets[row]
+        data = all_data[all_offsets[row]:all_offsets[upto]]
+        starts = word_starts(data, offsets, _VALUES)
+        yield (hashes_at(data, starts, _VALUES), row + np.searchsorted(offsets, starts, side="right") - 1,
+               np.searchsorted(np.flatnonzero(_IS_BREAK[data]), starts), starts, data)
+        row = upto
+
+
+def phrase_counts(batch: pa.RecordBatch, n: int, ways: Ways = ()) -> Iterator[pa.RecordBatch]:
+    """(lang, w1, ..., wn, a) of a batch (lang, text), a part of its texts at a time; for ``ways`` see ``count_phrases``."""
+    names = [f"w{i + 1}" for i in range(n)]
+    langs = batch["lang"].dictionary_encode()
+    codes = langs.indices.to_numpy()
+    for words, rows, pieces, *_ in word_slices(batch["text"]):
+        joined = (rows[1:] == rows[:-1]) & (pieces[1:] == pieces[:-1])
+        whole = np.ones(max(0, len(words) - n + 1), dtype=bool)
+        for i in range(n - 1):
+            whole &= joined[i:i + len(whole)]
+        at = np.flatnonzero(whole)
+        if ways:
+            phrase, kept = [words[at + i] for i in range(n)], np.zeros(len(at), dtype=bool)
+            for first, last in ways:
+                kept |= _is_set(first, phrase[:-1]) & _is_set(last, phrase[1:])
+            at = at[kept]
+        found = pa.table([pa.array(codes[rows[at]]), *(pa.array(words[at + i].view("i8")) for i in range(n))], ["lang", *names])
+        counted = found.group_by(["lang", *names], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
+        yield from counted.select(["lang", *names, "count_all"]).set_column(
+            0, "lang", langs.dictionary.take(counted["lang"])).rename_columns(["lang", *names, "a"]).to_batches()
 
 
 def count_phrases(docs: DataFrame, n: int, ways: Ways = (), least: int = LEAST) -> DataFrame:
     """(lang, w1, ..., wn, a): phrases of ``n`` words in ``docs`` (lang, text) with at least ``least`` occurrences.
 
     With ``ways``, only phrases are looked at whose first and last n - 1 words are in the maps of
-    one of them. Single words come with their ``word`` in lower case.
+    one of them.
     """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from phrase_counts(batch, n, ways)
+
     names = [f"w{i + 1}" for i in range(n)]
+    return (docs.mapInArrow(count, ", ".join(["lang string", *(f"{w} long" for w in names), "a long"]))
+            .groupBy("lang", *names).agg(F.sum("a").alias("a")).filter(F.col("a") >= least))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def spelled(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(w1, word): the words whose hashes are in ``wanted`` (w1), in lower case."""
+    bits, = bit_maps(wanted, 1, F.lit(True))
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: set[int] = set()  # the same few words return all the time
         for batch in batches:
-            langs = batch["lang"].dictionary_encode()
-            all_data, all_offsets = text_bytes(batch["text"])
-            row = 0
-            while row < len(batch):
-                upto = max(row + 1, int(np.searchsorted(all_offsets, all_offsets[row] + SLICE_BYTES, side="right")) - 1)
-                offsets = all_offsets[row:upto + 1] - all_offsets[row]
-                data = all_data[all_offsets[row]:all_offsets[upto]]
-                codes = langs.indices.to_numpy()[row:upto].astype("u8")
-                row = upto
-                starts = word_starts(data, offsets, _VALUES)
-                words = hashes_at(data, starts, _VALUES)
-                own = np.searchsorted(offsets, starts, side="right") - 1
-                piece = np.searchsorted(np.flatnonzero(_IS_BREAK[data]), starts)
-                joined = (own[1:] == own[:-1]) & (piece[1:] == piece[:-1])
-                whole = np.ones(max(0, len(words) - n + 1), dtype=bool)
-                for i in range(n - 1):
-                    whole &= joined[i:i + len(whole)]
-                at = np.flatnonzero(whole)
-                phrase = [words[at + i] for i in range(n)]
-                if ways:
-                    kept = np.zeros(len(at), dtype=bool)
-                    for first, last in ways:
-                        kept |= _is_set(first, phrase[:-1]) & _is_set(last, phrase[1:])
-                    at, phrase = at[kept], [w[kept] for w in phrase]
-                places, often = tally([codes[own[at]], *phrase])
-                columns = [langs.dictionary.take(pa.array(codes[own[at[places]]].astype("i8"))),
-                           *(pa.array(w[places].view("i8")) for w in phrase), pa.array(often)]
-                if n == 1:
-                    ends = np.append(np.flatnonzero((_VALUES[data[1:]] == 0) & (_VALUES[data[:-1]] != 0)) + 1, len(data))
-                    ends = np.union1d(ends, offsets[1:])
-                    low = starts[at[places]]
-                    high = ends[np.searchsorted(ends, low, side="right")]
-                    data = _LOWER[data]
-                    columns.append(pa.array([data[a:b].tobytes() for a, b in zip(low, high)], pa.binary()).cast(pa.string()))
-                yield pa.RecordBatch.from_arrays(columns, ["lang", *names, "a", *["word"] * (n == 1)])
-
-    schema = ", ".join(["lang string", *(f"{w} long" for w in names), "a long", *["word string"] * (n == 1)])
-    sums = [F.sum("a").alias("a"), *[F.first("word").alias("word")] * (n == 1)]
-    return docs.mapInArrow(count, schema).groupBy("lang", *names).agg(*sums).filter(F.col("a") >= least)
+            for words, _, _, starts, data in word_slices(batch["text"]):
+                at = np.flatnonzero(_is_set(bits, [words]))
+                own, first = np.unique(words[at], return_index=True)
+                after = np.append(starts[1:], len(data))  # what follows a word up to the next are separators
+                new = [(w, starts[at[i]], after[at[i]]) for w, i in zip(own.tolist(), first) if w not in known]
+                known.update(w for w, *_ in new)
+                texts = [_LOWER[data[a:b]].tobytes().translate(None, _SEPARATORS) for _, a, b in new]
+                yield pa.RecordBatch.from_arrays([pa.array(np.array([w for w, *_ in new], "u8").view("i8")),
+                                                  pa.array(texts, pa.binary()).cast(pa.string())], ["w1", "word"])
+
+    return docs.select("text").mapInArrow(spell, "w1 long, word string").join(wanted, "w1", "left_semi").distinct()
 
 
 def _with_count(phrases: DataFrame, parts: DataFrame, *places: int, how: str = "inner") -> DataFrame:
@@ -252,14 +262,18 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", top: i
         found = found.unionByName(more)
 
     best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    placed = found.withColumn("place", F.rank().over(best_first)).filter(F.col("place") <= top)
-    for i in range(1, 5):
-        placed = placed.join(words.select("lang", F.col("w1").alias(f"w{i}"), F.col("word").alias(f"word{i}")), ["lang", f"w{i}"], "left")
-    spelled = placed.withColumn("phrase", F.concat_ws(" ", *(f"word{i}" for i in range(1, 5))))
-    ranked = spelled.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place", "phrase")))
+    placed, placed_path = staged(found.withColumn("place", F.rank().over(best_first)).filter(F.col("place") <= top))
+    parts = [f"w{i}" for i in range(1, 5)]
+    wanted = placed.select(F.explode(F.array(*parts)).alias("w1")).filter("w1 is not null").distinct()
+    names, names_path = staged(spelled(given, wanted))
+    phrases = placed
+    for w in parts:
+        phrases = phrases.join(names.select(F.col("w1").alias(w), F.col("word").alias(f"{w}_word")), w, "left")
+    phrases = phrases.withColumn("phrase", F.concat_ws(" ", *(f"{w}_word" for w in parts)))
+    ranked = phrases.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place", "phrase")))
     result, _ = staged(ranked.filter(F.col("rank") <= top).join(totals, "lang").select(
         "lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"))
-    for path in spent:
+    for path in (*spent, placed_path, names_path):
         drop_staged(docs.sparkSession, path)
     return result
 
