@@ -36,7 +36,8 @@ TOP = 2000                  # places per language
 COVERED = 80                # percent of its occurrences inside one longer phrase that drop a phrase
 SCALE = 1_000_000           # score of a phrase whose parts never stand without each other
 SLOT_BITS = 25
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
+ROWS_OUT = 1 << 16
 _VALUES = byte_values(BREAKS)
 _SEPARATORS = b" \t" + BREAKS
 _IS_BREAK = np.isin(np.arange(256), list(BREAKS))
@@ -116,7 +117,7 @@ def phrase_counts(batch: pa.RecordBatch, n: int, ways: Ways = ()) -> Iterator[pa
         found = pa.table([pa.array(codes[rows[at]]), *(pa.array(words[at + i].view("i8")) for i in range(n))], ["lang", *names])
         counted = found.group_by(["lang", *names], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
         yield from counted.select(["lang", *names, "count_all"]).set_column(
-            0, "lang", langs.dictionary.take(counted["lang"])).rename_columns(["lang", *names, "a"]).to_batches()
+            0, "lang", langs.dictionary.take(counted["lang"])).rename_columns(["lang", *names, "a"]).to_batches(ROWS_OUT)
 
 
 def count_phrases(docs: DataFrame, n: int, ways: Ways = (), least: int = LEAST) -> DataFrame:
