@@ -36,7 +36,7 @@ TOP = 2000                  # places per language
 COVERED = 80                # percent of its occurrences inside one longer phrase that drop a phrase
 SCALE = 1_000_000           # score of a phrase whose parts never stand without each other
 SLOT_BITS = 25
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 ROWS_OUT = 1 << 16
 _VALUES = byte_values(BREAKS)
 _SEPARATORS = b" \t" + BREAKS
