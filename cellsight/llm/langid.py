@@ -10,6 +10,7 @@ score below which a prediction is rejected.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -122,20 +123,10 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, languag
     return embedding @ weights.T, bias
 
 
-def fit(labelled: DataFrame, per_language: int = 500, keep: float = 0.999) -> LanguageModel | None:
-    """Train on about ``per_language`` documents of each language (row_key, text, lang); None without any.
-
-    A fifth of them is kept apart to calibrate scores. The rejection bound is the score
-    that all but 1 - ``keep`` of its rightly named documents reach.
-    """
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not counts:
-        return None
-    draw, rates = unit_hash(F.col("row_key"), seed=5), F.create_map(
-        *[F.lit(x) for lang, n in sorted(counts.items()) for x in (lang, per_language / n)])
-    sample = labelled.filter(draw < rates[F.col("lang")])
-    rows = _bags(sample.withColumn("text", padded("text"))).toArrow().sort_by([("row_key", "ascending"), ("lang", "ascending")])
-    languages = sorted(counts)
+def calibrated(rows: pa.Table, keep: float) -> LanguageModel:
+    """Train on ``rows`` (row_key, lang, buckets, weights), but for every fifth one, which calibrates the scores."""
+    rows = rows.sort_by([("row_key", "ascending"), ("lang", "ascending")])
+    languages = sorted(set(rows["lang"].to_pylist()))
     target = np.array([languages.index(lang) for lang in rows["lang"].to_pylist()])
     bags = [(ids.values.to_numpy(), shares.values.to_numpy()) for ids, shares in zip(rows["buckets"], rows["weights"])]
     apart = np.arange(len(bags)) % 5 == 4
@@ -153,6 +144,29 @@ def fit(labelled: DataFrame, per_language: int = 500, keep: float = 0.999) -> La
     return model
 
 
+def fit(labelled: DataFrame, per_language: int = 500, keep: float = 0.999) -> LanguageModel | None:
+    """Train on about ``per_language`` documents of each language (row_key, text, lang); None without any.
+
+    A fifth of them is kept apart to calibrate scores. The rejection bound is the score
+    that all but 1 - ``keep`` of its rightly named documents reach. The bounded sample is
+    brought together in one task, which trains; the driver only gets the finished model.
+    """
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not counts:
+        return None
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sample := [b for b in batches if len(b)]:
+            model = pickle.dumps(calibrated(pa.Table.from_batches(sample), keep))
+            yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], ["model"])
+
+    draw, rates = unit_hash(F.col("row_key"), seed=5), F.create_map(
+        *[F.lit(x) for lang, n in sorted(counts.items()) for x in (lang, per_language / n)])
+    sample = labelled.filter(draw < rates[F.col("lang")])
+    trained = _bags(sample.withColumn("text", padded("text"))).repartition(1).mapInArrow(learn, "model binary").first()
+    return pickle.loads(trained["model"]) if trained else None
+
+
 def with_language(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
     """Every row with ``lang_pred``, ``score`` (0 to 1) and ``accepted``.
 

@@ -27,9 +27,9 @@ HITS = "query_id long, vec_id long, score long"
 
 
 def integer_vectors(vectors: DataFrame, vec: str = "embedding", scale: int = SCALE) -> DataFrame:
-    """Add ``ints``: floor(scale * x) of each component; rows without a fully finite vector are left out."""
+    """Add ``ints``: floor(scale * x) of each component; rows whose vector is null, empty or not fully finite are left out."""
     finite = F.forall(vec, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.filter(F.col(vec).isNotNull() & finite).withColumn(
+    return vectors.filter((F.size(vec) > 0) & finite).withColumn(
         "ints", F.transform(vec, lambda x: F.floor(x.cast("double") * scale).cast("long")))
 
 

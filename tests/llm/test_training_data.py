@@ -99,6 +99,15 @@ def test_near_copies_equal_brute_force(docs, empty, monkeypatch, crowd):
     assert near_copies.with_components(empty).count() == 0
 
 
+def test_repeated_ids_give_a_row_each(spark):
+    # made-up texts; ids 1 and 7 stand under two texts each, one row is repeated
+    long, other = " ".join(map(str, range(60))), " ".join(map(str, range(100, 160)))
+    rows = [(7, long), (1, long + " more"), (1, other), (7, other + " more"), (9, other), (9, other), (3, "alone"), (None, long)]
+    found = near_copies.with_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    assert all(r["component_id"] in (1, None) for r in found if r["n_shingles"] > 50)
+
+
 def test_text_counts_and_cutoffs(spark, docs, empty):
     labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int")
     for r in quality.with_verdicts(docs, labels).collect():
@@ -179,6 +188,8 @@ def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = [list(map(float, v)) for v in draw.normal(0, 1, (90, 6)) * draw.choice([0.1, 1, 9], (90, 1))]
     vectors += [vectors[0]] * 30 + [None, [float("nan")] * 6, [None] * 6, [0.0] * 6]
+    empty_ones = spark.createDataFrame([(500, []), (505, None)], "vec_id long, embedding array<double>")
+    assert topk.top_products(topk.integer_vectors(empty_ones), topk.integer_vectors(empty_ones)).count() == 0
     given = topk.integer_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>"))
     found = {}
     for r in topk.top_products(given, given.filter("vec_id % 10 = 0"), 5).collect():
