@@ -1,75 +1,57 @@
-"""Points-in-boxes range join as a grid equi-join.
-
-A plain theta join (``w < lon < e and s < lat < n``) plans as a nested loop over
-points x boxes. Instead each point gets the id of the grid cell it falls in and
-each box is expanded into the cells it covers; the join is then an equi-join on
-the cell followed by the strict containment test. A point lies in one cell, so a
-(point, box) pair is produced at most once.
-
-Two grid levels keep box expansion bounded: boxes covering at most
-``max_fine_cells`` fine cells use the fine grid; larger boxes use a coarse grid
-whose cell range is clipped to the observed extent of the points.
+"""Points-in-boxes range join on a cell index whose level follows each box.
+
+A plain theta join (``w < lon < e and s < lat < n``) plans as a nested loop over points x
+boxes. Here the plane is cut into square cells at several levels, each four times as wide
+as the one below. A box is filed at the lowest level whose cells are at least as wide as the
+box, so it touches at most two cells each way, however large or small it is. A point is
+looked up once per level that has boxes, in the one cell it lies in. The join is then an
+equi-join on (level, cell) followed by the exact containment test, and each pair of point and
+box comes out once.
+
+Spark broadcasts the boxes' cells where it measures them small. Otherwise both sides are
+shuffled, and adaptive execution splits the points of a crowded cell over several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+WIDTHS = 4.0                  # each level's cells are this many times as wide as the one below
+LOWEST, WHOLE_PLANE = -10, 6  # cell widths in degrees are powers of WIDTHS; the last level is a single cell
+BOX_EDGES = ["east_longitude", "west_longitude", "north_latitude", "south_latitude"]
+
 
-def _cell(col, size: float):
-    return F.floor(col / F.lit(size)).cast("long")
+def _cell(degrees: str, level: Column) -> Column:
+    return F.when(level == WHOLE_PLANE, 0).otherwise(F.floor(F.col(degrees) / F.pow(F.lit(WIDTHS), level)))
 
 
-def _expand(boxes: DataFrame, size: float, lat_range=None, lon_range=None) -> DataFrame:
-    x0, x1 = _cell(F.col("west_longitude"), size), _cell(F.col("east_longitude"), size)
-    y0, y1 = _cell(F.col("south_latitude"), size), _cell(F.col("north_latitude"), size)
-    if lon_range is not None:
-        x0, x1 = F.greatest(x0, lon_range[0]), F.least(x1, lon_range[1])
-        y0, y1 = F.greatest(y0, lat_range[0]), F.least(y1, lat_range[1])
-    return (boxes.filter((x0 <= x1) & (y0 <= y1))
-            .select("*", F.explode(F.sequence(x0, x1)).alias("_cx"))
-            .select("*", F.explode(F.sequence(y0, y1)).alias("_cy")))
+def box_cells(boxes: DataFrame, box_key: str = "xq_code") -> DataFrame:
+    """(level, cell_x, cell_y, box_key, edges): the boxes that can hold a point, filed in their cells."""
+    width, height = F.col("east_longitude") - F.col("west_longitude"), F.col("north_latitude") - F.col("south_latitude")
+    proper = (width > 0) & (height > 0) & ~F.isnan(width) & ~F.isnan(height)
+    fitting = F.ceil(F.log(WIDTHS, F.greatest(width, height)))
+    level = F.least(F.greatest(fitting, F.lit(LOWEST)), F.lit(WHOLE_PLANE)).cast("int")
+    filed = boxes.filter(proper).select(box_key, *BOX_EDGES, level.alias("level"))
+    spans = {axis: F.sequence(_cell(low, F.col("level")), _cell(high, F.col("level")))
+             for axis, low, high in (("cell_x", "west_longitude", "east_longitude"), ("cell_y", "south_latitude", "north_latitude"))}
+    return (filed.withColumn("cell_x", F.explode(spans["cell_x"])).withColumn("cell_y", F.explode(spans["cell_y"]))
+            .select("level", "cell_x", "cell_y", box_key, *[F.col(e).alias(f"_{e}") for e in BOX_EDGES]))
 
 
-def points_in_boxes(points: DataFrame, boxes: DataFrame, box_key: str = "xq_code",
-                    fine_cell: float = 0.01, coarse_cell: float = 1.0,
-                    max_fine_cells: int = 400) -> DataFrame:
+def points_in_boxes(points: DataFrame, boxes: DataFrame, box_key: str = "xq_code") -> DataFrame:
     """Pairs (box_key, point columns) with the point strictly inside the box.
 
-    ``points`` needs ``latitude`` and ``longitude`` and must not carry a column
-    named ``box_key``; ``boxes`` needs ``box_key`` and the four edges. Boxes with
-    no positive extent hold no point.
+    ``points`` needs ``latitude`` and ``longitude`` and must not carry a column named ``box_key``;
+    ``boxes`` needs ``box_key`` and the four edges. Boxes without a positive extent or with an
+    unknown edge hold no point, and points without a coordinate lie in no box.
     """
-    proper = boxes.filter((F.col("west_longitude") < F.col("east_longitude"))
-                          & (F.col("south_latitude") < F.col("north_latitude")))
-    n_fine = ((_cell(F.col("east_longitude"), fine_cell) - _cell(F.col("west_longitude"), fine_cell) + 1)
-              * (_cell(F.col("north_latitude"), fine_cell) - _cell(F.col("south_latitude"), fine_cell) + 1))
-    box_cols = [box_key, "east_longitude", "west_longitude", "north_latitude", "south_latitude"]
-    small = proper.filter(n_fine <= max_fine_cells).select(*box_cols)
-    large = proper.filter(n_fine > max_fine_cells).select(*box_cols)
-
-    pts = points.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    # Extent of the points, one aggregate row: the coarse cells of large boxes
-    # are clipped to it, so a box far larger than the data expands to few cells.
-    extent = pts.agg(F.min("latitude"), F.max("latitude"), F.min("longitude"), F.max("longitude")).first()
-    if extent[0] is None:
-        return points.select(F.lit(None).cast(boxes.schema[box_key].dataType).alias(box_key),
-                             *points.columns).limit(0)
-    lat_range = (_cell(F.lit(extent[0]), coarse_cell), _cell(F.lit(extent[1]), coarse_cell))
-    lon_range = (_cell(F.lit(extent[2]), coarse_cell), _cell(F.lit(extent[3]), coarse_cell))
-
-    def join_level(box_cells: DataFrame, size: float) -> DataFrame:
-        keyed = pts.select("*", _cell(F.col("longitude"), size).alias("_cx"),
-                           _cell(F.col("latitude"), size).alias("_cy"))
-        b = box_cells.withColumnsRenamed({c: f"_b_{c}" for c in box_cols[1:]})
-        hit = keyed.join(b, ["_cx", "_cy"])
-        inside = ((F.col("_b_west_longitude") < F.col("longitude"))
-                  & (F.col("longitude") < F.col("_b_east_longitude"))
-                  & (F.col("_b_south_latitude") < F.col("latitude"))
-                  & (F.col("latitude") < F.col("_b_north_latitude")))
-        return hit.filter(inside).select(box_key, *points.columns)
-
-    fine = join_level(_expand(small, fine_cell), fine_cell)
-    coarse = join_level(_expand(large, coarse_cell, lat_range, lon_range), coarse_cell)
-    return fine.unionByName(coarse)
+    cells = box_cells(boxes, box_key)
+    levels = sorted(r["level"] for r in cells.select("level").distinct().collect())  # 17 at most
+    if not levels:
+        return cells.select(box_key).join(points, F.lit(False))
+    looked_up = points.withColumn("level", F.explode(F.array(*map(F.lit, levels)))).withColumns(
+        {"cell_x": _cell("longitude", F.col("level")), "cell_y": _cell("latitude", F.col("level"))})
+    inside = ((F.col("_west_longitude") < F.col("longitude")) & (F.col("longitude") < F.col("_east_longitude"))
+              & (F.col("_south_latitude") < F.col("latitude")) & (F.col("latitude") < F.col("_north_latitude")))
+    return looked_up.join(cells, ["level", "cell_x", "cell_y"]).filter(inside).select(box_key, *points.columns)

@@ -40,7 +40,7 @@ from cellsight.operators.order_stats import (central_mask, largest_group_size, m
 from cellsight.operators.ranking import global_row_number
 from cellsight.operators.spatial import points_in_boxes
 from cellsight.session import materialize
-from cellsight.sources.boxes import EDGES, read_master, source_box_validation
+from cellsight.sources.boxes import EDGES, read_master, source_box_quarantine, source_box_validation
 from cellsight.sources.positions import (classify_positions, last_month_positions, quarantined_positions,
                                          read_positions_month, valid_positions)
 from cellsight.sources.tables import SCHEMAS, read_table
@@ -565,7 +565,7 @@ def run_community_box_monthly_job(spark: SparkSession, data_dir: str, out_dir: s
                                   positions: DataFrame | None = None) -> DataFrame:
     """Run the monthly box job and write every output below ``out_dir``, dated by the run.
 
-    Outputs: quarantined positions, boxes with status (model / source / no_source
+    Outputs: quarantined positions and source boxes, boxes with status (model / source / no_source
     / skipped), reconciliation pairs per route, the corrected set, the master
     append, the monthly file of added boxes and the count log line. The new
     boxes are found against the master *without* this run's own partition, and
@@ -581,6 +581,7 @@ def run_community_box_monthly_job(spark: SparkSession, data_dir: str, out_dir: s
                         positions_override=positions, master_override=earlier)
     if positions is None:
         write_dated(quarantined_positions(run.classified), os.path.join(out_dir, "quarantine"), stamp)
+    write_dated(source_box_quarantine(spark, data_dir), os.path.join(out_dir, "source_box_quarantine"), stamp)
     write_dated(run.fallback, os.path.join(out_dir, "boxes"), stamp)
     write_dated(run.routed, os.path.join(out_dir, "routes"), stamp, ["route"])
     write_dated(run.corrected, os.path.join(out_dir, "corrected"), stamp)

@@ -16,14 +16,13 @@ def _finite(c: str):
 
 
 def classify_source_boxes(boxes: DataFrame) -> DataFrame:
-    """Attach ``bad_edges``: names of missing or non-finite edges (null when usable)."""
-    names = [F.when(~_finite(c), F.lit(c)) for c in EDGES]
-    listed = F.concat_ws(",", *names)
-    return boxes.select("*", F.when(listed != "", listed).alias("bad_edges"))
+    """Attach ``missing_edges``: names of the missing or non-finite edges, none for a usable box."""
+    names = F.array(*[F.when(~_finite(c), F.lit(c)) for c in EDGES])
+    return boxes.select("*", F.array_compact(names).alias("missing_edges"))
 
 
 def valid_source_boxes(classified: DataFrame) -> DataFrame:
-    return (classified.filter(F.col("bad_edges").isNull())
+    return (classified.filter(F.size("missing_edges") == 0)
             .select("xq_code", *EDGES,
                     (F.col("east_longitude") - F.col("west_longitude")).alias("width"),
                     (F.col("north_latitude") - F.col("south_latitude")).alias("height")))
@@ -37,7 +36,7 @@ def source_box_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_box_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source boxes set aside, with the names of their missing edges."""
     classified = classify_source_boxes(read_table(spark, data_dir, "source_boxes"))
-    return classified.filter(F.col("bad_edges").isNotNull())
+    return classified.filter(F.size("missing_edges") > 0)
 
 
 def read_master(spark: SparkSession, data_dir: str) -> DataFrame:

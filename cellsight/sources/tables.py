@@ -49,6 +49,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("change_id", L), ("user_id", S), ("imei", S), ("term_brand", S),
         ("term_model", S), ("sell_price", D), ("start_time", TS), ("end_time", TS)),
     "review_lines": _schema(("file_name", S), ("line_no", I), ("line", S)),
+    "review_ratings": _schema(("file_name", S), ("review_key", S), ("guest_id", S), ("review_time", TS), ("stars", I)),
+    "box_deliveries": _schema(("file_name", S), ("line_no", I), ("month_id", S), ("line", S)),
 }
 
 
