@@ -99,7 +99,6 @@ class ChurnModelling:
     data_dir: str
     asof: dt.date = defaults.DEFAULT_ASOF
     seed: int = defaults.DEFAULT_SEED
-    parallelism: int = 8
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -121,7 +120,7 @@ class ChurnModelling:
     @cached_property
     def grid_search(self) -> DataFrame:
         grid = [(c, t) for c in C_GRID for t in TOL_GRID]
-        fits = cross_validate_logistic(self.train, "fold", FOLDS, grid, parallelism=self.parallelism)
+        fits = cross_validate_logistic(self.train, "fold", FOLDS, grid)
         counts = self.spark.createDataFrame(fits, "c double, tol double, fold int, tp long, fp long, fn long, tn long")
         scored = macro_scores(counts)
         long = scored.select("c", "tol", "fold", F.expr(
@@ -167,27 +166,28 @@ class ChurnModelling:
         out = parts[0].unionByName(parts[1]).unionByName(parts[2])
         return out.filter(F.col("label_pred") == 1).dropDuplicates(["scoring", "brand_user"])
 
-
-    def prediction_list(self) -> DataFrame:
-        """Accounts of the month before the run date likely to leave, scored without their own label.
+    def probabilities(self, lines: DataFrame) -> DataFrame:
+        """(scoring, brand_id, if_loss, probability) of the accounts in ``lines``, scored without their own label.
 
         Measures are scaled like the training rows; time on net is binned over all scored
-        rows together, so accounts with equal measures get equal probabilities.
+        rows together, so accounts with equal measures get equal probabilities. Rows without
+        every measure are left out, and repeated accounts count once.
         """
-        lines = read_table(self.spark, self.data_dir, "broadband_lines").filter(
-            F.col("month_id") == previous_month(self.asof)).dropna("any", subset=FEATURES + ["on_net_dur"])
-        low, high = lines.agg(F.min("on_net_dur"), F.max("on_net_dur")).first()
-        binned = lines.withColumn("on_net_dur_cla", equal_width_bin(F.col("on_net_dur"), F.lit(low), F.lit(high)))
+        complete = lines.dropna("any", subset=FEATURES + ["on_net_dur"])
+        low, high = complete.agg(F.min("on_net_dur"), F.max("on_net_dur")).first()
+        binned = complete.withColumn("on_net_dur_cla", equal_width_bin(F.col("on_net_dur"), F.lit(low), F.lit(high)))
         training = complete_rows(period_two_months(self.spark, self.data_dir, self.asof))
         rows = materialize(assemble(standardize(binned, FEATURES, like=training), MODEL_FEATURES)
-                           .select("brand_id", "features").dropDuplicates(["brand_id"]))
-        scored = []
-        for s in SCORINGS:
-            pred = self.models[s].transform(rows)
-            scored.append(pred.select(F.lit(s).alias("scoring"), F.col("brand_id").alias("brand_user"),
-                                      class1_probability(pred).alias("label_prob_pred")))
-        return scored[0].unionByName(scored[1]).unionByName(scored[2]).filter("label_prob_pred >= 0.5").select(
-            "scoring", "brand_user", F.lit(1).alias("label_pred"), "label_prob_pred")
+                           .select("brand_id", "if_loss", "features").dropDuplicates(["brand_id"]))
+        scored = [(pred := self.models[s].transform(rows)).select(
+            F.lit(s).alias("scoring"), "brand_id", "if_loss", class1_probability(pred).alias("probability")) for s in SCORINGS]
+        return scored[0].unionByName(scored[1]).unionByName(scored[2])
+
+    def prediction_list(self) -> DataFrame:
+        """Accounts of the month before the run date likely to leave, whatever their own label says."""
+        lines = read_table(self.spark, self.data_dir, "broadband_lines").filter(F.col("month_id") == previous_month(self.asof))
+        return self.probabilities(lines).filter("probability >= 0.5").select(
+            "scoring", F.col("brand_id").alias("brand_user"), F.lit(1).alias("label_pred"), F.col("probability").alias("label_prob_pred"))
 
 
 def churn_prediction_list(spark: SparkSession, data_dir: str, asof: dt.date = defaults.DEFAULT_ASOF,
