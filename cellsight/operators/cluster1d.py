@@ -3,13 +3,15 @@
 Works on a value-count table ``(keys..., value, cnt)``:
 
 * a value is *core* when the rows within ``eps`` of it (itself and equal values
-  included) number at least ``min_pts`` - a RANGE window sum of ``cnt``;
+  included) number at least ``min_pts``;
 * sorted core values whose gaps are at most ``eps`` form one cluster; clusters
-  are numbered 0, 1, ... by ascending value (running sum of cluster starts);
+  are numbered 0, 1, ... by ascending value;
 * a non-core value within ``eps`` of a core joins that core's cluster, the
   lower-valued one when cores of two clusters are in reach; others are noise (-1).
 
-Each window holds one group's distinct values, never its raw rows.
+A group is worked on in slices of its sorted values (see ``order_stats``), so its size does not
+matter to a task. What a slice needs to know of the others is one small row: how many rows and
+cluster starts lie below it, and the nearest cores on either side.
 """
 
 from __future__ import annotations
@@ -19,45 +21,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellsight.operators.order_stats import SLICE, join_keys, slice_offsets, sliced, within_slice
 
-def _range_count(keys: Sequence[str], value: str, eps: float):
-    # Window.rangeBetween only takes integral offsets; a SQL frame takes a double one.
-    part = ", ".join(f"`{k}`" for k in keys)
-    return F.expr(
-        f"sum(cnt) over (partition by {part} order by `{value}` "
-        f"range between {float(eps)!r}D preceding and {float(eps)!r}D following)")
+
+def rows_within(vc: DataFrame, keys: Sequence[str], eps: float, value: str = "value") -> DataFrame:
+    """``(keys..., value, within)``: rows of the group no farther than ``eps`` from each value.
+
+    Every value sends out two marks, at ``value - eps`` and ``value + eps``. Sorted in between
+    the values, they see how many rows lie below them; the difference lies within.
+    """
+    keys = list(keys)
+    # a mark below sorts before equal values, one above after them
+    marks = F.array(F.struct((F.col(value) - eps).alias("_at"), F.lit(-1).alias("_kind"), F.lit(0).cast("long").alias("cnt")),
+                    F.struct(F.col(value).alias("_at"), F.lit(0).alias("_kind"), F.col("cnt").alias("cnt")),
+                    F.struct((F.col(value) + eps).alias("_at"), F.lit(1).alias("_kind"), F.lit(0).cast("long").alias("cnt")))
+    line = sliced(vc.select(*keys, value, F.inline(marks)), keys, "_at", "_kind")
+    below = F.col("_before") + F.sum("cnt").over(within_slice(keys, "_at", "_kind"))
+    counted = join_keys(line, slice_offsets(line, keys), [*keys, SLICE]).select(*keys, value, "_kind", (below * F.col("_kind")).alias("_share"))
+    return counted.groupBy(*keys, value).agg(F.sum("_share").alias("within"))
 
 
 def dbscan_labels(vc: DataFrame, keys: Sequence[str], eps: float, min_pts: int,
                   value: str = "value") -> DataFrame:
     """``(keys..., value, cnt, is_core, cluster)`` for every distinct value."""
     keys = list(keys)
-    with_core = vc.select("*", (_range_count(keys, value, eps) >= min_pts).alias("is_core"))
-
-    ordered = Window.partitionBy(*keys).orderBy(value)
-    cores = with_core.filter("is_core").select(*keys, value)
-    starts = cores.select(
-        *keys, value,
-        F.coalesce(F.col(value) - F.lag(value).over(ordered) > eps, F.lit(True))
-        .cast("int").alias("_start"))
-    core_clusters = starts.select(
-        *keys, value,
-        (F.sum("_start").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-         - 1).cast("int").alias("_core_cluster"))
-
-    joined = with_core.join(core_clusters, keys + [value], "left")
-    core_point = F.when(F.col("is_core"), F.struct(F.col(value).alias("v"),
-                                                   F.col("_core_cluster").alias("c")))
-    below = F.last(core_point, ignorenulls=True).over(
-        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    above = F.first(core_point, ignorenulls=True).over(
-        ordered.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    located = joined.select("*", below.alias("_below"), above.alias("_above"))
-    cluster = (F.when(F.col("is_core"), F.col("_core_cluster"))
-               .when(F.col(value) - F.col("_below.v") <= eps, F.col("_below.c"))
-               .when(F.col("_above.v") - F.col(value) <= eps, F.col("_above.c"))
-               .otherwise(F.lit(-1)))
-    return located.select(*keys, value, "cnt", "is_core", cluster.cast("int").alias("cluster"))
+    rows = vc if SLICE in vc.columns else sliced(vc, keys, value)
+    core = F.when(F.col("is_core"), F.col(value))
+    cored = join_keys(rows, rows_within(rows, keys, eps, value).select(*keys, value, (F.col("within") >= min_pts).alias("is_core")),
+                      [*keys, value])
+
+    ordered = Window.partitionBy(*keys).orderBy(SLICE)
+    nearest = cored.groupBy(*keys, SLICE).agg(F.min(core).alias("_low"), F.max(core).alias("_high")).select(
+        *keys, SLICE, F.last("_high", ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("_core_before"),
+        F.first("_low", ignorenulls=True).over(ordered.rowsBetween(1, Window.unboundedFollowing)).alias("_core_after"))
+    own = Window.partitionBy(*keys, SLICE).orderBy(value)
+    below = F.coalesce(F.last(core, ignorenulls=True).over(own.rowsBetween(Window.unboundedPreceding, -1)), F.col("_core_before"))
+    above = F.coalesce(F.first(core, ignorenulls=True).over(own.rowsBetween(1, Window.unboundedFollowing)), F.col("_core_after"))
+    located = join_keys(cored, nearest, [*keys, SLICE]).select(*keys, SLICE, value, "cnt", "is_core", below.alias("_below"), above.alias("_above"))
+    near_below = F.coalesce(F.col(value) - F.col("_below") <= eps, F.lit(False))
+    started = located.withColumn("_start", (F.col("is_core") & ~near_below).cast("int"))
+
+    # starts up to here, this row included: the cluster of the nearest core below is the last of
+    # them. A core above that is in reach while none below is must start the next one.
+    starts = F.col("_before") + F.sum("_start").over(within_slice(keys, value))
+    cluster = (F.when(F.col("is_core") | near_below, starts - 1)
+               .when(F.col("_above") - F.col(value) <= eps, starts).otherwise(-1))
+    return join_keys(started, slice_offsets(started, keys, "_start"), [*keys, SLICE]).select(
+        *keys, value, "cnt", "is_core", cluster.cast("int").alias("cluster"))
 
 
 def cluster_extents(labels: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:

@@ -16,9 +16,8 @@ Spark at any group size:
    the path length left of all cuts, then its change at each cut (values greater
    than the cut take the right leaf);
 3. **scoring** - the steps of all trees and the group's distinct values are
-   merged in value order and summed by a running window, giving the mean path
-   length of every distinct value; a group holds its distinct values plus
-   ``trees * leaves`` step rows, never its row count.
+   merged in value order and summed up slice by slice (see ``order_stats``),
+   giving the mean path length of every distinct value; no task holds a group.
 
 Short mean path lengths mark values that are easy to isolate. ``isolation_filter``
 keeps the rows whose mean path length is at least the group's median (linear
@@ -35,14 +34,15 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from cellsight.operators.order_stats import quantiles
+from cellsight.operators.order_stats import SLICE, join_keys, quantiles, slice_offsets, sliced, within_slice
 from cellsight.session import materialize
 
 EULER_GAMMA = 0.5772156649015329
+FINENESS = 1 << 20  # path lengths are summed as whole numbers of this fraction
 
 
 def expected_depth(n: int) -> float:
@@ -118,7 +118,7 @@ def isolation_path_lengths(rows: DataFrame, keys: Sequence[str], row_id: Sequenc
     key_fields = [rows.schema[k] for k in keys]
     step_schema = StructType(key_fields + [StructField("tree", IntegerType()),
                                            StructField("at", DoubleType()),
-                                           StructField("delta", DoubleType())])
+                                           StructField("delta", LongType())])
 
     def train(pdf: pd.DataFrame) -> pd.DataFrame:
         key_values = [pdf[k].iloc[0] for k in keys]
@@ -130,10 +130,11 @@ def isolation_path_lengths(rows: DataFrame, keys: Sequence[str], row_id: Sequenc
         trees_out, ats, deltas = [], [], []
         for tree, values in samples:
             rng = np.random.default_rng(_tree_seed(seed, key_values, int(tree)))
-            for at, delta in tree_steps(values, rng):
-                trees_out.append(int(tree))
-                ats.append(at)
-                deltas.append(delta)
+            cuts, changes = zip(*tree_steps(values, rng))
+            lengths = np.rint(np.cumsum(changes) * FINENESS).astype("i8")
+            trees_out += [int(tree)] * len(cuts)
+            ats += cuts
+            deltas += np.diff(lengths, prepend=0).tolist()
         out = pd.DataFrame({k: [v] * len(ats) for k, v in zip(keys, key_values)})
         out["tree"] = trees_out
         out["at"] = ats
@@ -151,14 +152,13 @@ def isolation_path_lengths(rows: DataFrame, keys: Sequence[str], row_id: Sequenc
                              F.when(F.col("at") == -math.inf, -1).otherwise(1).alias("_kind"),
                              "tree", "delta", F.lit(0).cast("long").alias("cnt"))
     point_rows = counts.select(*keys, "_at", F.lit(0).alias("_kind"), F.lit(-1).alias("tree"),
-                               F.lit(0.0).alias("delta"), "cnt")
-    # The tree number makes the order total, so the running sum adds the steps
-    # in the same order on every run and the path lengths repeat exactly.
-    running = (Window.partitionBy(*keys).orderBy("_at", "_kind", "tree")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    merged = step_rows.unionByName(point_rows).select("*", F.sum("delta").over(running).alias("_total"))
-    return merged.filter(F.col("_kind") == 0).select(*keys, F.col("_at").alias(value), "cnt",
-                                                     (F.col("_total") / trees).alias("path"))
+                               F.lit(0).cast("long").alias("delta"), "cnt")
+    # Path lengths are whole numbers here, so their sums do not depend on where slices end.
+    merged = sliced(step_rows.unionByName(point_rows), keys, "_at", "_kind")
+    totals = join_keys(merged, slice_offsets(merged, keys, "delta"), [*keys, SLICE]).withColumn(
+        "_total", F.col("_before") + F.sum("delta").over(within_slice(keys, "_at", "_kind")))
+    return totals.filter(F.col("_kind") == 0).select(*keys, F.col("_at").alias(value), "cnt",
+                                                     (F.col("_total") / (FINENESS * trees)).alias("path"))
 
 
 def isolation_filter(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str],

@@ -1,12 +1,13 @@
-"""Exact per-group order statistics on value-count tables.
+"""Exact per-group order statistics on value-count tables, whatever a group's size.
 
 Rows are first reduced to ``(keys..., value, cnt)``: one row per distinct value of
 a group. That reduction is an ordinary aggregation with map-side combining, so a
 hot group costs no more than its number of *distinct* values (for coordinates:
 the resolution of the positions over the community's extent), not its row count.
-Ranks come from a running sum of ``cnt`` in value order, computed across
-partitions so that no group has to fit one task; the value at rank r is the one
-whose running-sum interval contains r.
+
+The table is then sorted by group and value across all tasks. What one task holds of a
+group is a slice of it. Slice totals, one small row each, tell how many rows lie below a
+slice. A rank therefore falls into one slice, and only that slice is looked at row by row.
 """
 
 from __future__ import annotations
@@ -18,57 +19,41 @@ from pyspark.sql import functions as F
 
 from cellsight.session import materialize
 
+SLICE = "_slice"
+
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
     """``(keys..., value, cnt)``: how many rows hold each value of each group."""
     return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-# Largest number of distinct values a group may have for its running count to
-# run as one window task; larger groups take the cross-partition path.
-MAX_GROUP_ROWS = 1_000_000
+def sliced(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """``rows`` sorted by group and ``order`` and pinned, with the number of the slice each row is in.
 
+    Slices of a group are in its order. Filtering the result keeps that, so a table needs to
+    be sliced only once.
+    """
+    return materialize(rows.orderBy(*keys, *order).select("*", F.spark_partition_id().alias(SLICE)))
 
-def largest_group_size(vc: DataFrame, keys: Sequence[str]) -> int:
-    """Rows of the largest group of ``vc`` (one small aggregate)."""
-    return vc.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows")).first()[0] or 0
 
+def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, a null being a key like any other; the keys come from ``left``."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = [left[k].eqNullSafe(renamed[f"_right_{k}"]) for k in keys]
+    return left.join(renamed, same, how).drop(*[f"_right_{k}" for k in keys])
 
-def _with_running_counts(vc: DataFrame, keys: Sequence[str], value: str,
-                         max_group_rows: int = MAX_GROUP_ROWS, largest: int | None = None) -> DataFrame:
-    """Add ``_n`` (group size) and ``_cum`` (rows up to and including this value).
 
-    The size of the largest group is checked first (one small aggregate, or
-    ``largest`` when the caller knows a bound, e.g. from a superset). When
-    every group is within ``max_group_rows`` the running count is a window per
-    group. Otherwise it is built across partitions, so one group's values may
-    span many tasks: Spark range-partitions and sorts the table by (keys, value);
-    each partition sums its slice of a group locally, and the slice totals - one
-    row per (partition, group) - give every slice its offset. The sorted table
-    is pinned so that slices and rows see the same partition boundaries.
-    """
-    keys = list(keys)
-    if largest is None:
-        largest = largest_group_size(vc, keys)
-    if largest <= max_group_rows:
-        group = Window.partitionBy(*keys)
-        ordered = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return vc.select("*", F.sum("cnt").over(group).alias("_n"), F.sum("cnt").over(ordered).alias("_cum"))
-    tagged = materialize(vc.orderBy(*keys, value).select("*", F.spark_partition_id().alias("_pid")))
-    local = (Window.partitionBy("_pid", *keys).orderBy(value)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    with_local = tagged.select("*", F.sum("cnt").over(local).alias("_local"))
-    slices = tagged.groupBy("_pid", *keys).agg(F.sum("cnt").alias("_slice"))
-    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    renamed = {k: f"_key{i}" for i, k in enumerate(keys)}
-    offsets = slices.select(
-        F.col("_pid").alias("_opid"), *[F.col(k).alias(renamed[k]) for k in keys],
-        F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_slice").over(Window.partitionBy(*keys)).alias("_n"))
-    cond = [with_local["_pid"] == offsets["_opid"]] + [with_local[k].eqNullSafe(offsets[renamed[k]]) for k in keys]
-    joined = with_local.join(offsets, cond)
-    return joined.select(*[with_local[c] for c in vc.columns], offsets["_n"],
-                         (offsets["_offset"] + with_local["_local"]).alias("_cum"))
+def slice_offsets(rows: DataFrame, keys: Sequence[str], amount: Column | str = "cnt") -> DataFrame:
+    """``(keys..., _slice, _own, _before, _n)``: sum of ``amount`` in each slice, in the group's earlier ones, and in all."""
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.groupBy(*keys, SLICE).agg(F.sum(amount).alias("_own")).select(
+        *keys, SLICE, "_own", F.coalesce(F.sum("_own").over(earlier), F.lit(0)).alias("_before"), F.sum("_own").over(group).alias("_n"))
+
+
+def within_slice(keys: Sequence[str], *order: str) -> Window:
+    """A slice's rows from its first up to the current one."""
+    return Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _value_at_rank(rank: Column, value: str) -> Column:
@@ -78,21 +63,22 @@ def _value_at_rank(rank: Column, value: str) -> Column:
 
 
 def quantiles(vc: DataFrame, keys: Sequence[str], probs: dict[str, tuple[float, str]],
-              value: str = "value", with_count: bool = False,
-              max_group_rows: int = MAX_GROUP_ROWS, largest: int | None = None) -> DataFrame:
-    """Exact quantiles per group from a value-count table.
+              value: str = "value", with_count: bool = False) -> DataFrame:
+    """Exact quantiles per group from a value-count table, sliced or not.
 
     ``probs`` maps an output name to ``(p, method)``. With values sorted as
     v0..v(n-1) and h = (n-1)p: ``linear`` gives v(floor h) + (h - floor h)
     (v(ceil h) - v(floor h)); ``midpoint`` gives (v(floor h) + v(ceil h)) / 2.
     The median is ``(0.5, 'midpoint')``. Groups with no rows do not appear.
     """
-    ranked = _with_running_counts(vc, keys, value, max_group_rows, largest)
-    n = F.col("_n")
-    aggs, finals = [], []
+    keys = list(keys)
+    rows = vc if SLICE in vc.columns else sliced(vc, keys, value)
+    n, aggs, finals, hit = F.col("_n"), [], [], F.lit(False)
     for name, (p, method) in probs.items():
         h = (n - 1) * F.lit(float(p))
         lo, hi = F.floor(h), F.ceil(h)
+        for rank in (lo + 1, hi + 1):
+            hit = hit | ((F.col("_before") < rank) & (rank <= F.col("_before") + F.col("_own")))
         aggs += [_value_at_rank(lo + 1, value).alias(f"_{name}_lo"),
                  _value_at_rank(hi + 1, value).alias(f"_{name}_hi"),
                  F.first(h - lo).alias(f"_{name}_frac")]
@@ -103,23 +89,19 @@ def quantiles(vc: DataFrame, keys: Sequence[str], probs: dict[str, tuple[float,
             finals.append(((v_lo + v_hi) / 2).alias(name))
         else:
             raise ValueError(f"unknown interpolation {method!r}")
-    aggs.append(F.first(n).alias("n"))
-    out = ranked.groupBy(*keys).agg(*aggs).select(*keys, *finals, "n")
+    wanted = join_keys(rows, slice_offsets(rows, keys).filter(hit), [*keys, SLICE])
+    ranked = wanted.withColumn("_cum", F.col("_before") + F.sum("cnt").over(within_slice(keys, value)))
+    out = ranked.groupBy(*keys).agg(*aggs, F.first(n).alias("n")).select(*keys, *finals, "n")
     return out if with_count else out.drop("n")
 
 
-def median_and_mad(vc: DataFrame, keys: Sequence[str], value: str = "value",
-                   largest: int | None = None) -> DataFrame:
+def median_and_mad(vc: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
     """Per group: n, median m and median absolute deviation d = median(|x - m|)."""
-    if largest is None:
-        largest = largest_group_size(vc, keys)
-    med = quantiles(vc, keys, {"median": (0.5, "midpoint")}, value, with_count=True, largest=largest)
-    deviations = (vc.join(med, list(keys))
+    med = quantiles(vc, keys, {"median": (0.5, "midpoint")}, value, with_count=True)
+    deviations = (join_keys(vc, med, keys)
                   .select(*keys, F.abs(F.col(value) - F.col("median")).alias("_dev"), "cnt")
                   .groupBy(*keys, "_dev").agg(F.sum("cnt").alias("cnt")))
-    # Each group has at most as many distinct deviations as distinct values.
-    mad = quantiles(deviations, keys, {"mad": (0.5, "midpoint")}, "_dev", largest=largest)
-    return med.join(mad, list(keys))
+    return join_keys(med, quantiles(deviations, keys, {"mad": (0.5, "midpoint")}, "_dev"), keys)
 
 
 def central_mask(value: Column, median: Column, mad: Column) -> Column:

@@ -35,7 +35,7 @@ from cellsight import defaults
 from cellsight.functions.period import previous_month
 from cellsight.operators.cluster1d import cluster_extents, dbscan_labels
 from cellsight.operators.isolation import isolation_filter
-from cellsight.operators.order_stats import (central_mask, largest_group_size, median_and_mad, quantiles,
+from cellsight.operators.order_stats import (SLICE, central_mask, median_and_mad, quantiles, sliced,
                                             value_counts)
 from cellsight.operators.ranking import global_row_number
 from cellsight.operators.spatial import points_in_boxes
@@ -88,25 +88,20 @@ class BoxEstimation:
 
     @cached_property
     def counts(self) -> DataFrame:
-        """Value-count table, pinned: every statistic below reads it, not the positions."""
-        return materialize(value_counts(self.axes, G))
-
-    @cached_property
-    def largest(self) -> int:
-        """Distinct values of the largest (community, axis) group: a bound for every table below."""
-        return largest_group_size(self.counts, G)
+        """Value-count table, sliced and pinned: every statistic below reads it, not the positions."""
+        return sliced(value_counts(self.axes, G), G, "value")
 
     @cached_property
     def spread(self) -> DataFrame:
         """(xq_code, axis, median, mad, n)."""
-        return median_and_mad(self.counts, G, largest=self.largest)
+        return median_and_mad(self.counts, G)
 
     @cached_property
     def central_counts(self) -> DataFrame:
         s = self.spread.select(*G, F.col("median").alias("_m"), F.col("mad").alias("_d"))
         return materialize(self.counts.join(s, G)
                            .filter(central_mask(F.col("value"), F.col("_m"), F.col("_d")))
-                           .select(*G, "value", "cnt"))
+                           .select(*G, "value", "cnt", SLICE))
 
     @cached_property
     def central_rows(self) -> DataFrame:
@@ -125,7 +120,7 @@ class BoxEstimation:
         sq = (cc.join(moments, G)
               .groupBy(*G).agg(F.first("n").alias("n"),
                                F.sum(F.col("cnt") * (F.col("value") - F.col("_mean")) ** 2).alias("_ss")))
-        med = quantiles(cc, G, {"_m": (0.5, "midpoint")}, largest=self.largest)
+        med = quantiles(cc, G, {"_m": (0.5, "midpoint")})
         stats = sq.join(med, G).select(*G, "n", "_m", F.sqrt(F.col("_ss") / F.col("n")).alias("_s"))
         far = F.when((F.col("_s") > 0)
                      & (F.abs(F.col("value") - F.col("_m")) / F.col("_s") > self.t1), F.col("cnt"))
@@ -154,7 +149,7 @@ class BoxEstimation:
         bounds = cc.groupBy(*G).agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
         return (cc.join(bounds, G)
                 .filter((F.col("value") > F.col("_lo")) & (F.col("value") < F.col("_hi")))
-                .select(*G, "value", "cnt"))
+                .select(*G, "value", "cnt", SLICE))
 
     @cached_property
     def trimmed_rows(self) -> DataFrame:
@@ -164,13 +159,11 @@ class BoxEstimation:
 
     @cached_property
     def pct_linear(self) -> DataFrame:
-        return quantiles(self.central_counts, G, {"p20": (0.2, "linear"), "p80": (0.8, "linear")},
-                         largest=self.largest)
+        return quantiles(self.central_counts, G, {"p20": (0.2, "linear"), "p80": (0.8, "linear")})
 
     @cached_property
     def pct_midpoint(self) -> DataFrame:
-        return quantiles(self.trimmed_counts, G, {"p20": (0.2, "midpoint"), "p80": (0.8, "midpoint")},
-                         largest=self.largest)
+        return quantiles(self.trimmed_counts, G, {"p20": (0.2, "midpoint"), "p80": (0.8, "midpoint")})
 
     @cached_property
     def boxes(self) -> DataFrame:
@@ -388,7 +381,7 @@ def axis_stats(spark: SparkSession, data_dir: str, asof: dt.date = defaults.DEFA
     simple = est.axes.groupBy(*G).agg(F.count(F.lit(1)).alias("n"),
                                       F.stddev_pop("value").alias("std_pop"),
                                       F.min("value").alias("min"), F.max("value").alias("max"))
-    med = quantiles(est.counts, G, {"median": (0.5, "midpoint")}, largest=est.largest)
+    med = quantiles(est.counts, G, {"median": (0.5, "midpoint")})
     return simple.join(med, G).select(*G, "n", "median", "std_pop", "min", "max")
 
 

@@ -14,7 +14,7 @@ from cellsight.functions.period import first_day_after, previous_month, snapshot
 from cellsight.operators.binning import bin_by_class
 from cellsight.operators.cluster1d import cluster_extents, dbscan_labels
 from cellsight.operators.isolation import expected_depth, isolation_filter, isolation_path_lengths, tree_steps
-from cellsight.operators.order_stats import median_and_mad, quantiles, value_counts
+from cellsight.operators.order_stats import SLICE, median_and_mad, quantiles, sliced, value_counts
 from cellsight.operators.ranking import global_row_number
 from cellsight.operators.segments import kmeans_labels
 from cellsight.operators.spatial import points_in_boxes
@@ -120,6 +120,24 @@ def test_dbscan_matches_brute_force(spark):
         assert _labels(spark, values, 4.0, 4) == _brute_dbscan([float(v) for v in values], 4.0, 4), trial
 
 
+def test_dbscan_of_a_group_spread_over_partitions(spark):
+    gen = random.Random(12)
+    values = [round(64 * gen.gauss(c, 3)) / 64 for c in (0, 0, 0, 40, 44, 90) for _ in range(300)] + [200.0, 201.0]
+    small = [("s", 1.0)] * 5 + [(None, 2.0)] * 4
+    df = spark.createDataFrame([("hot", v) for v in values] + small, "g string, value double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        counts = sliced(value_counts(df, ["g"]), ["g"], "value")
+        assert counts.filter("g = 'hot'").select(SLICE).distinct().count() > 3
+        for eps, least in ((0.375, 12), (0.0625, 4), (500.0, 35)):
+            found = dbscan_labels(counts, ["g"], eps, least).collect()
+            got = sorted((r["value"], r["is_core"], r["cluster"]) for r in found if r["g"] == "hot" for _ in range(r["cnt"]))
+            assert got == _brute_dbscan(values, eps, least)
+            assert {(r["g"], r["is_core"]) for r in found if r["g"] != "hot"} == {("s", least <= 5), (None, least <= 4)}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def test_dbscan_extent_counts(spark):
     ext = cluster_extents(dbscan_labels(_vc(spark, [0, 1, 2, 10, 3]), ["g"], 1.0, 3), ["g"]).collect()
     assert [(r["cluster"], r["min_value"], r["max_value"], r["members"], r["cores"]) for r in ext] == \
@@ -298,14 +316,11 @@ def test_quantiles_of_a_group_spread_over_partitions(spark):
     probs = {"p20": (0.2, "linear"), "med": (0.5, "midpoint")}
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        # A limit of 100 values per group sends the hot group down the cross-partition path.
-        spread = {r["k"]: r for r in quantiles(value_counts(df, ["k"]), ["k"], probs, with_count=True,
-                                               max_group_rows=100).collect()}
+        counts = sliced(value_counts(df, ["k"]), ["k"], "value")
+        assert counts.filter("k = 'hot'").select(SLICE).distinct().count() > 3
+        got = {r["k"]: r for r in quantiles(counts, ["k"], probs, with_count=True).collect()}
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    whole = {r["k"]: r for r in quantiles(value_counts(df, ["k"]), ["k"], probs, with_count=True).collect()}
-    assert spread == whole
-    got = spread
     for key, rows in (("hot", hot), ("s1", small[:2]), ("s2", small[2:3]), (None, small[3:])):
         vals = np.sort([v for _, v in rows])
         assert got[key]["n"] == len(vals)
