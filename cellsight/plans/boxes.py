@@ -293,7 +293,7 @@ class MonthlyBoxRun:
     t2: float = defaults.T2
     eps: float = defaults.EPS
     min_pts: int = defaults.MIN_PTS
-    positions_override: DataFrame | None = None
+    classified_override: DataFrame | None = None
     master_override: DataFrame | None = None
 
     def __post_init__(self):
@@ -302,13 +302,13 @@ class MonthlyBoxRun:
 
     @cached_property
     def classified(self) -> DataFrame:
+        if self.classified_override is not None:
+            return self.classified_override
         raw = read_positions_month(self.spark, self.data_dir, previous_month(self.asof))
         return classify_positions(raw)
 
     @cached_property
     def positions(self) -> DataFrame:
-        if self.positions_override is not None:
-            return self.positions_override
         return valid_positions(self.classified)
 
     @cached_property
@@ -555,7 +555,7 @@ def run_community_box_monthly_job(spark: SparkSession, data_dir: str, out_dir: s
                                   asof: dt.date = defaults.DEFAULT_ASOF, run_ts: dt.datetime | None = None,
                                   t1: float = defaults.T1, t2: float = defaults.T2,
                                   eps: float = defaults.EPS, min_pts: int = defaults.MIN_PTS,
-                                  positions: DataFrame | None = None) -> DataFrame:
+                                  classified: DataFrame | None = None) -> DataFrame:
     """Run the monthly box job and write every output below ``out_dir``, dated by the run.
 
     Outputs: quarantined positions and source boxes, boxes with status (model / source / no_source
@@ -564,16 +564,15 @@ def run_community_box_monthly_job(spark: SparkSession, data_dir: str, out_dir: s
     boxes are found against the master *without* this run's own partition, and
     each output replaces only this run's partition, so rerunning the same run
     date after a stop - finished or not - leaves every table as one run would.
-    ``positions`` replaces the month's parsed positions when given (streaming).
+    ``classified`` replaces the month's classified positions when given (streaming).
     """
     stamp = asof.strftime("%Y%m%d")
     master_dir = os.path.join(out_dir, "master")
     master = read_master_table(spark, master_dir, data_dir)
     earlier = master.filter(F.col("run_date").cast("string") != stamp)
     run = MonthlyBoxRun(spark, data_dir, asof, run_ts, t1, t2, eps, min_pts,
-                        positions_override=positions, master_override=earlier)
-    if positions is None:
-        write_dated(quarantined_positions(run.classified), os.path.join(out_dir, "quarantine"), stamp)
+                        classified_override=classified, master_override=earlier)
+    write_dated(quarantined_positions(run.classified), os.path.join(out_dir, "quarantine"), stamp)
     write_dated(source_box_quarantine(spark, data_dir), os.path.join(out_dir, "source_box_quarantine"), stamp)
     write_dated(run.fallback, os.path.join(out_dir, "boxes"), stamp)
     write_dated(run.routed, os.path.join(out_dir, "routes"), stamp, ["route"])

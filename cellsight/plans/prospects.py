@@ -17,7 +17,9 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -306,20 +308,20 @@ class ProspectRun:
             estimator = LogisticRegression(labelCol="is_target", featuresCol="features",
                                            regParam=1.0 / (10.0 * max(n, 1)), elasticNetParam=0.0,
                                            tol=0.01, maxIter=100, standardization=False)
-        train = assemble(part.filter("is_train"), features)
-        return cluster, features, estimator.fit(train)
+        chosen = VectorAssembler(inputCols=features, outputCol="features")
+        return cluster, Pipeline(stages=[chosen, estimator]).fit(part.filter("is_train"))
 
     @cached_property
-    def models(self) -> dict[int, tuple[list[str], object]]:
+    def models(self) -> dict[int, PipelineModel]:
+        """Each segment's model behind the choice of its features, so that a saved one can be applied as it is."""
         with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
-            return {c: (f, m) for c, f, m in pool.map(self._fit_cluster, self.clusters)}
+            return dict(pool.map(self._fit_cluster, self.clusters))
 
     @cached_property
     def predictions(self) -> DataFrame:
         parts = []
-        for cluster, (features, model) in self.models.items():
-            part = assemble(self.segmented.filter(F.col("cluster_label") == cluster), features)
-            pred = model.transform(part)
+        for cluster, model in self.models.items():
+            pred = model.transform(self.segmented.filter(F.col("cluster_label") == cluster))
             parts.append(pred.select("user_id", "phone_no", "cluster_label", "is_train", "is_target",
                                      F.col("prediction").cast("int").alias("label_pred"),
                                      class1_probability(pred).alias("label_prob_pred")))
@@ -391,7 +393,7 @@ def run_prospect_job(spark: SparkSession, data_dir: str, out_dir: str, variant:
     stamp = asof.strftime("%Y%m%d")
     base = os.path.join(out_dir, f"prospects_{variant}")
     write_dated(run.holdout_report(), os.path.join(base, "holdout_report"), stamp)
-    for cluster, (_, model) in run.models.items():
+    for cluster, model in run.models.items():
         model.write().overwrite().save(os.path.join(base, "models", f"cluster{cluster}_{stamp}"))
     wide = materialize(run.wide_result())
     write_dated(run.predictions, os.path.join(base, "predictions"), stamp)

@@ -32,7 +32,7 @@ from cellsight.functions.period import first_day_after, month_end_instant
 from cellsight.plans.boxes import read_master_table, run_community_box_monthly_job
 from cellsight.session import checkpoint_dir
 from cellsight.sources.boxes import EDGES
-from cellsight.sources.positions import classify_positions, valid_positions
+from cellsight.sources.positions import classify_positions
 from cellsight.sources.tables import SCHEMAS, table_path
 from cellsight.sources.writers import write_partitions
 
@@ -104,10 +104,9 @@ class MasterStream:
             if not stream_ended and (high is None or high <= horizon_micros):
                 break
             rows = staged.filter((F.col("month_id") == month) & (F.col("load_time") <= F.lit(horizon)))
-            parsed = valid_positions(classify_positions(rows.drop("batch_id")))
             asof = first_day_after(month)
             run_community_box_monthly_job(self.spark, self.data_dir, self.job_dir, asof, run_timestamp(asof),
-                                          positions=parsed, **self.params)
+                                          classified=classify_positions(rows.drop("batch_id")), **self.params)
             marker = self.spark.createDataFrame([(month,)], "month string")
             write_partitions(marker.withColumn("month_key", F.lit(month)), self.processed_dir, ["month_key"])
             ran.append(month)

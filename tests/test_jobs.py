@@ -3,9 +3,12 @@
 import os
 import shutil
 
+import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from cellsight.plans import boxes, churn
+from cellsight.operators.models import class1_probability
+from cellsight.plans import boxes, churn, prospects
 from cellsight.sources.writers import write_dated
 from cellsight.streaming.master_stream import MasterStream
 
@@ -26,6 +29,20 @@ def test_monthly_box_job_rerun_appends_once(spark, sf001, scratch):
     assert first == expected
 
 
+@pytest.mark.parametrize("variant", ["forest", "logistic"])
+def test_saved_prospect_models_predict_the_same(spark, sf0001, scratch, variant):
+    prospects.run_prospect_job(spark, sf0001, scratch, variant)
+    base = os.path.join(scratch, f"prospects_{variant}")
+    written = {r["user_id"]: r["label_prob_pred"] for r in spark.read.parquet(os.path.join(base, "predictions")).collect()}
+    segmented = prospects.ProspectRun(spark, sf0001, variant).segmented
+    again = {}
+    for name in os.listdir(os.path.join(base, "models")):
+        cluster = int(name.removeprefix("cluster").split("_")[0])
+        pred = PipelineModel.load(os.path.join(base, "models", name)).transform(segmented.filter(F.col("cluster_label") == cluster))
+        again |= {r["user_id"]: r["p"] for r in pred.select("user_id", class1_probability(pred).alias("p")).collect()}
+    assert again == written
+
+
 def test_risk_list_rerun_replaces_the_dated_list(spark, sf0001, scratch):
     a = churn.run_churn_risk_list_job(spark, sf0001, scratch, seed=7).count()
     b = churn.run_churn_risk_list_job(spark, sf0001, scratch, seed=7).count()

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from cellsight.operators.spatial import points_in_boxes
-from cellsight.plans import boxes, hotels
+from cellsight.plans import boxes, hotels, renewals
 from cellsight.sources import deliveries
 from cellsight.sources.boxes import EDGES, source_box_validation
 
@@ -69,3 +69,11 @@ def test_monthly_run_sets_incomplete_source_boxes_aside(spark, sf0001, scratch):
     given = spark.read.parquet(os.path.join(sf0001, "source_boxes.parquet"))
     assert aside.filter(F.size("missing_edges") == 0).count() == 0
     assert aside.count() + source_box_validation(spark, sf0001).count() == given.count()
+
+
+def test_renewal_chances_of_one_brand(spark):
+    # made-up handsets: two replaced after 10 and 100 days, one in use for 5; and one of no brand
+    rows = [(1, "u", None, True, 10), (2, "u", None, True, 100), (3, "v", None, False, 5), (4, "w", "x", False, 7)]
+    got = renewals.renewal_chances(spark.createDataFrame(
+        rows, "change_id long, user_id string, term_brand string, replaced boolean, used_days int"), 90)
+    assert sorted((r["change_id"], r["p_renew"]) for r in got.collect()) == [(3, 0.5), (4, 0.0)]
