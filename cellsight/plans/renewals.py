@@ -43,7 +43,7 @@ def renewal_chances(handsets: DataFrame, days: int) -> DataFrame:
     now, later = each_day.alias("now"), each_day.alias("later")
     chances = now.join(later, F.col("now.term_brand").eqNullSafe(F.col("later.term_brand"))
                        & (F.col("now.day") + days == F.col("later.day"))).select(
-        F.col("now.term_brand").alias("brand"), F.col("now.day").alias("day"), (1 - F.col("later.kept") / F.col("now.kept")).alias("p_renew"))
+        F.col("now.term_brand").alias("brand"), F.col("now.day").alias("day"), (1 - F.try_divide("later.kept", "now.kept")).alias("p_renew"))
     current = handsets.filter(~F.col("replaced"))
     return current.join(chances, F.col("term_brand").eqNullSafe(F.col("brand")) & (F.col("used_days") == F.col("day"))).select(
         "change_id", "user_id", "term_brand", "used_days", "p_renew")
