@@ -188,8 +188,9 @@ def mixed_rows(mixed: DataFrame, row_id: str = "doc_id", seed: int = 7, slices:
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words the mix takes of every document, beside its source's size and target."""
+    """Words the mix takes of every document, beside its source's size and target, and the shards they go to."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     sized = docs.select("doc_id", "source", word_count("text").alias("size"))
     return mix_sources(sized, F.col("size")).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("mix_shards")).alias("taken"))
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("mix_shards")).alias("taken"),
+        F.col("mix_shards").alias("shards"))

@@ -69,6 +69,26 @@ def test_mix_meets_targets(docs, empty):
     assert mixing.mix_sources(empty, mixing.word_count("text")).count() == 0
 
 
+def test_shards_get_their_quota_of_every_source(spark, monkeypatch):
+    quotas, split = [], mixing.split_quotas
+
+    def noted(asked, n, rng):
+        quotas.append(split(asked, n, rng))
+        return quotas[-1]
+
+    docs = spark.range(3000).selectExpr("id as doc_id", "concat('s', id % 3) as source")
+    monkeypatch.setattr(mixing, "split_quotas", lambda asked, n, rng: noted(asked, n, rng) if n == 4 else split(asked, n, rng))
+    rows = mixing.mix_sources(docs, F.lit(10).cast("long"), shards=4, block_docs=125).withColumn(
+        "block", F.shiftrightunsigned(F.xxhash64(F.lit(7), "doc_id"), 61)).select(
+            "source", "block", F.posexplode("mix_shards").alias("again", "shard")).distinct().collect()
+    [planned] = quotas
+    assert planned.sum(axis=1).max() - planned.sum(axis=1).min() <= 1
+    for shard in range(4):
+        for i in range(3):
+            blocks = sum(r["shard"] == shard and r["source"] == f"s{i}" for r in rows)
+            assert planned[shard, i] - 1 <= blocks <= planned[shard, i]  # a last block may have nothing left to give
+
+
 def test_targets_stop_at_three_times_a_source():
     assert mixing.share_targets([10, 1000, 1000], [5, 2, 1]) == [30.0, pytest.approx(1320.0), pytest.approx(660.0)]
     quotas = np.array([7, 100, 0, 33])
