@@ -16,6 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellsight.llm.stage import staged
+
 WORD = r"[^\x20\x09-\x0D]"
 SPACE = r"[\x20\x09-\x0D]+"
 SHARES = (0.9, 0.7, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.12, 0.1, 0.08, 0.06, 0.04, 0.03, 0.02, 0.01)
@@ -145,6 +147,18 @@ def proven_cutoffs(good: DataFrame, risk: float = 0.02, error: float = 0.1) -> d
     return found
 
 
+def good_ids(labels: DataFrame, row_id: str) -> DataFrame:
+    return labels.filter("quality = 1").select(row_id).filter(F.col(row_id).isNotNull()).distinct()
+
+
+def judged(counted: DataFrame, cutoffs: dict[tuple[int, str], float]) -> DataFrame:
+    """Rows with the counts of STATS, with ``base_failed`` and ``kept`` by the base rules and cutoffs."""
+    verdict = ~F.col("base_failed")
+    for (band, name), cut in sorted(cutoffs.items()):
+        verdict = verdict & ~((length_band() == band) & F.coalesce(F.expr(MEASURES[name][0]) > cut, F.lit(False)))
+    return counted.withColumn("base_failed", base_failed()).withColumn("kept", verdict)
+
+
 def with_verdicts(docs: DataFrame, labels: DataFrame, text: str = "text", row_id: str = "doc_id",
                   risk: float = 0.02) -> DataFrame:
     """Every row with the counts of STATS, ``base_failed`` and ``kept``.
@@ -155,19 +169,17 @@ def with_verdicts(docs: DataFrame, labels: DataFrame, text: str = "text", row_id
     equal verdicts; an empty table gives an empty result; columns named like the added
     ones are replaced.
     """
-    good = labels.filter("quality = 1").select(row_id).filter(F.col(row_id).isNotNull()).distinct()
-    fitted = with_text_stats(docs.select(row_id, text), text).drop(text).join(good, row_id)
-    cutoffs = proven_cutoffs(fitted, risk)
-    verdict = ~F.col("base_failed")
-    for (band, name), cut in sorted(cutoffs.items()):
-        verdict = verdict & ~((length_band() == band) & F.coalesce(F.expr(MEASURES[name][0]) > cut, F.lit(False)))
-    return (with_text_stats(docs.drop("base_failed", "kept"), text)
-            .withColumn("base_failed", base_failed()).withColumn("kept", verdict))
+    fitted = with_text_stats(docs.select(row_id, text), text).drop(text).join(good_ids(labels, row_id), row_id)
+    return judged(with_text_stats(docs.drop("base_failed", "kept"), text), proven_cutoffs(fitted, risk))
 
 
 def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text counts of every document and whether the quality rules keep it."""
+    """Text counts of every document and whether the quality rules keep it.
+
+    The texts are counted once; cutoffs and verdicts both come from the stored counts.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return with_verdicts(docs, labels).select(
+    counted, _ = staged(with_text_stats(docs).drop("text"))
+    good = good_ids(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
+    return judged(counted, proven_cutoffs(counted.join(good, "doc_id"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

@@ -129,6 +129,8 @@ def test_repeated_ids_give_a_row_each(spark):
 
 
 def test_text_counts_and_cutoffs(spark, docs, empty):
+    lines = spark.createDataFrame([(900, "a <b>\n \na <b>\nc $%\na <b>"), (901, "#\n#"), (902, "\n\n")], "doc_id long, text string")
+    docs = docs.unionByName(lines, allowMissingColumns=True)
     labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int")
     for r in quality.with_verdicts(docs, labels).collect():
         words = SPACE.findall(r["text"] or "")
@@ -136,6 +138,9 @@ def test_text_counts_and_cutoffs(spark, docs, empty):
         covered = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)} if len(words) < 500 else None
         assert (r["n_words"], r["word_chars"]) == (len(words), sum(map(len, words)))
         assert covered is None or r["n_repeat_words"] == len(covered)
+        lines = [line for line in (r["text"] or "").split("\n") if SPACE.search(line)]
+        assert r["n_dup_lines"] == len(lines) - len(set(lines)) and r["n_lines"] == len(lines)
+        assert r["n_symbols"] == len(re.findall(r"[#*$%&|<>]", r["text"] or ""))
         assert not (r["base_failed"] and r["kept"])
     assert quality.with_verdicts(empty, labels.limit(0)).count() == 0
     assert quality.binomial_tail(2, 10, 0.3) == pytest.approx(0.3827827864)
