@@ -3,6 +3,14 @@
 Every stage takes all documents that the one before it kept. Its result is written to the
 cluster's shared checkpoint folder and read again, so a lost executor costs at most one
 stage's work.
+
+The documents need doc_id, text, lang and source; other columns pass through. Rows may repeat,
+and any column may be null:
+
+- A null or empty text fails the quality rules. Without labels, only their fixed rules decide.
+- Without a document whose language is known there is nothing to learn, and all are kept.
+- Documents without a source are a source of their own in the mix.
+- An empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +27,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
+    """Drop documents whose language cannot be told, if there are any to learn languages from."""
     model = langid.fit(langid.labelled_texts(docs))
+    if model is None:
+        return docs
     return langid.with_language(docs, model).filter("accepted").select(*docs.columns)
 
 
