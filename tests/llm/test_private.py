@@ -37,6 +37,7 @@ def certain(text: str) -> list[tuple[str, int, int]]:
 
 def test_certain_kinds_equal_plain_patterns_on_random_texts():
     draw = random.Random(5)
+    # made-up pieces; the phone and card numbers are examples
     parts = ["@", ".", "a", "b.c", "-", "_", "%", "+", " ", "1", "42", "255", "256", "4111 1111 1111 1111", "(", ")",
              "x@y.z", "é", "10.0.0.1", "+1 (301) 555-0346", "\n", "00000000000000"]
     for _ in range(20_000):
