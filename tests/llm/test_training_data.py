@@ -128,6 +128,14 @@ def test_repeated_ids_give_a_row_each(spark):
     assert all(r["component_id"] in (1, None) for r in found if r["n_shingles"] > 50)
 
 
+def test_copies_do_not_crowd_a_region(spark):
+    common = " ".join(f"w{i}" for i in range(40))
+    rows = [(i, f"{common} end{i % 2}") for i in range(64)]
+    docs = spark.createDataFrame(rows, "row_id long, text string").repartition(16, "row_id")
+    regions = near_copies._regions(near_copies._keyed(docs, np.zeros(1 << near_copies.COMMON_BITS - 3, "u1"), 80)).collect()
+    assert {r["m"] for r in regions} == {2} and len(regions) == 2 * len({r["key"] for r in regions})
+
+
 def test_text_counts_and_cutoffs(spark, docs, empty):
     lines = spark.createDataFrame([(900, "a <b>\n \na <b>\nc $%\na <b>"), (901, "#\n#"), (902, "\n\n")], "doc_id long, text string")
     docs = docs.unionByName(lines, allowMissingColumns=True)
