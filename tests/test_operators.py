@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cellsight.functions.numeric import parse_numeric_text
 from cellsight.functions.period import first_day_after, previous_month, snapshot_day, two_previous_months
 from cellsight.operators.binning import bin_by_class
+from cellsight.operators import segments
 from cellsight.operators.cluster1d import cluster_extents, dbscan_labels
 from cellsight.operators.isolation import expected_depth, isolation_filter, isolation_path_lengths, tree_steps
 from cellsight.operators.order_stats import SLICE, median_and_mad, quantiles, sliced, value_counts
@@ -285,6 +286,18 @@ def test_isolation_filter_drops_far_points(spark):
         p for (k, v), p in by_value.items() if k == "a" and 0 <= v <= 1)
 
 
+def test_kmeans_steps_keep_no_copies_of_the_rows(spark, monkeypatch):
+    pinned = []
+    monkeypatch.setattr(segments, "materialize", lambda df: pinned.append(df) or df.cache())
+    df = spark.createDataFrame([(i, float(i * i % 97), float(i % 31)) for i in range(300)], "uid int, a double, b double")
+    rows = df.join(kmeans_labels(df, ["uid"], ["a", "b"], k=4, starts=1, max_iter=1), "uid").collect()
+    assert len(pinned) == 2
+    centres = {k: np.mean([(r["a"], r["b"]) for r in rows if r["cluster_label"] == k], axis=0) for k in range(4)}
+    for r in rows:
+        apart = {k: np.hypot(*(c - (r["a"], r["b"]))) for k, c in centres.items()}
+        assert apart[r["cluster_label"]] <= min(apart.values()) + 1e-9
+
+
 def test_kmeans_labels_ignore_input_order(spark):
     gen = random.Random(11)
     rows = [(f"u{i:04d}", gen.gauss(cx, 0.3), gen.gauss(cy, 0.3))
