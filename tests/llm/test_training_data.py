@@ -155,6 +155,14 @@ def test_text_counts_and_cutoffs(spark, docs, empty):
     assert quality.binomial_tail(9, 10, 0.3) == pytest.approx(1 - 0.3**10)
 
 
+def test_good_ids_are_not_broadcast(spark, capsys):
+    labels = spark.createDataFrame([(1, 1), (2, 0), (None, 1)], "doc_id long, quality int")
+    joined = spark.range(5).withColumnRenamed("id", "doc_id").join(quality.good_ids(labels, "doc_id"), "doc_id")
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [r["doc_id"] for r in joined.collect()] == [1]
+
+
 def test_rare_length_bands_get_cutoffs_from_all_labels(spark):
     # made-up texts: 40,000 short ones, 1,500 longer ones, and a last one full of symbols
     n_words = F.when(F.col("doc_id") < 40_000, 60).otherwise(250)
