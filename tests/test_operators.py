@@ -298,6 +298,14 @@ def test_kmeans_steps_keep_no_copies_of_the_rows(spark, monkeypatch):
         assert apart[r["cluster_label"]] <= min(apart.values()) + 1e-9
 
 
+def test_kmeans_starts_share_their_passes(spark, monkeypatch):
+    step, passes = segments._step, []
+    monkeypatch.setattr(segments, "_step", lambda blocks, starts, *rest: passes.append(len(starts)) or step(blocks, starts, *rest))
+    df = spark.createDataFrame([(i, float(i * i % 97), float(i % 31)) for i in range(300)], "uid int, a double, b double")
+    kmeans_labels(df, ["uid"], ["a", "b"], k=4, starts=5, max_iter=3)
+    assert passes[0] == 5 and sum(n > 1 for n in passes) <= 3
+
+
 def test_kmeans_labels_ignore_input_order(spark):
     gen = random.Random(11)
     rows = [(f"u{i:04d}", gen.gauss(cx, 0.3), gen.gauss(cy, 0.3))
