@@ -14,7 +14,7 @@ Spark at any group size:
    the samples of one group's trees (at most about ``trees * sample_size`` values,
    whatever the group's size) and returns each tree as step rows ``(at, delta)``:
    the path length left of all cuts, then its change at each cut (values greater
-   than the cut take the right leaf);
+   than the cut take the right leaf); a group seen whole returns one step per value;
 3. **scoring** - the steps of all trees and the group's distinct values are
    merged in value order and summed up slice by slice (see ``order_stats``),
    giving the mean path length of every distinct value; no task holds a group.
@@ -30,7 +30,9 @@ from __future__ import annotations
 
 import math
 import zlib
+from bisect import bisect_right
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -45,6 +47,7 @@ EULER_GAMMA = 0.5772156649015329
 FINENESS = 1 << 20  # path lengths are summed as whole numbers of this fraction
 
 
+@lru_cache(maxsize=4096)
 def expected_depth(n: int) -> float:
     """Average path length of an unsuccessful search in a binary tree of n points."""
     if n <= 1:
@@ -61,7 +64,9 @@ def tree_steps(values: np.ndarray, rng: np.random.Generator) -> list[tuple[float
     length; each further step is a cut and the change of path length across it.
     Values at or below a cut go left.
     """
-    ordered = np.sort(np.asarray(values, dtype=float))
+    # Plain lists: a cut looks at single values, which are slow to take from arrays.
+    ordered = np.sort(np.asarray(values, dtype=float)).tolist()
+    draws = iter(rng.random(len(ordered)).tolist())
     max_depth = int(math.ceil(math.log2(max(len(ordered), 2))))
     leaves: list[tuple[float | None, float]] = []  # (cut on the left of the leaf, path length)
 
@@ -71,10 +76,10 @@ def tree_steps(values: np.ndarray, rng: np.random.Generator) -> list[tuple[float
         if depth >= max_depth or size <= 1 or low == high:
             leaves.append((left_cut, depth + expected_depth(size)))
             return
-        cut = rng.uniform(low, high)
+        cut = low + (high - low) * next(draws)
         if cut >= high:
             cut = low
-        split = lo + int(np.searchsorted(ordered[lo:hi], cut, side="right"))
+        split = bisect_right(ordered, cut, lo, hi)
         grow(lo, split, depth + 1, left_cut)
         grow(split, hi, depth + 1, cut)
 
@@ -122,7 +127,8 @@ def isolation_path_lengths(rows: DataFrame, keys: Sequence[str], row_id: Sequenc
 
     def train(pdf: pd.DataFrame) -> pd.DataFrame:
         key_values = [pdf[k].iloc[0] for k in keys]
-        if (pdf["tree"] == -1).all():
+        whole = bool((pdf["tree"] == -1).all())
+        if whole:
             samples = [(t, pdf["_v"].to_numpy()) for t in range(trees)]
         else:
             kept = pdf.sort_values(["tree", "u"], kind="stable").groupby("tree", sort=True).head(sample_size)
@@ -135,6 +141,12 @@ def isolation_path_lengths(rows: DataFrame, keys: Sequence[str], row_id: Sequenc
             trees_out += [int(tree)] * len(cuts)
             ats += cuts
             deltas += np.diff(lengths, prepend=0).tolist()
+        if whole:
+            # All values of the group are here: the cuts of all trees between two of them are one step.
+            points = np.concatenate([[-math.inf], np.unique(pdf["_v"])])
+            sums = np.zeros(len(points), "i8")
+            np.add.at(sums, np.searchsorted(points, ats, side="right") - 1, np.array(deltas, "i8"))
+            trees_out, ats, deltas = [-1] * len(points), points.tolist(), sums.tolist()
         out = pd.DataFrame({k: [v] * len(ats) for k, v in zip(keys, key_values)})
         out["tree"] = trees_out
         out["at"] = ats
