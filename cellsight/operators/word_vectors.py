@@ -9,8 +9,13 @@ finds the vectors that explain the ratings. Words used in the same contexts get
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellsight.functions.hashing import unit_hash
@@ -18,17 +23,37 @@ from cellsight.operators.ranking import global_row_number
 from cellsight.session import materialize
 
 
-def near_pairs(texts: DataFrame, window: int, tokens: str = "tokens") -> DataFrame:
-    """(a, b, n), a <= b: words at most ``window`` places apart; neighbours weigh ``window``, the farthest 1."""
-    words = F.col(tokens)
+def near_pairs(texts: DataFrame, window: int, tokens: str = "tokens", words_at_once: int = 1_000_000) -> DataFrame:
+    """(a, b, n), a <= b: words at most ``window`` places apart; neighbours weigh ``window``, the farthest 1.
 
-    def at_distance(d: int) -> Column:
-        rest = F.greatest(F.size(words) - d, F.lit(0))
-        return F.zip_with(F.slice(words, 1, rest), F.slice(words, 1 + d, rest), lambda a, b: F.struct(
-            F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), F.lit(window + 1 - d).cast("long").alias("n")))
+    A task numbers its words and adds up equal pairs before they are shuffled, ``words_at_once`` places at a time.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.fill_null(pc.list_value_length(batch["words"]), 0).to_numpy()
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            found = batch["words"].flatten().dictionary_encode()
+            order = pc.sort_indices(found.dictionary)
+            names, rank = found.dictionary.take(order), np.empty(len(order), "i8")
+            rank[order.to_numpy()] = np.arange(len(order))
+            word = rank[found.indices.to_numpy()]
+            for start in range(0, len(word), words_at_once):
+                keys = []
+                for d in range(1, window + 1):
+                    end = max(start, min(start + words_at_once, len(word) - d))
+                    here, there = slice(start, end), slice(start + d, end + d)
+                    x, y = word[here], word[there]
+                    pair = np.minimum(x, y) * len(names) + np.maximum(x, y)
+                    keys.append((pair * window + d - 1)[text[here] == text[there]])
+                key, times = np.unique(np.concatenate(keys), return_counts=True)
+                if len(key):
+                    pair, first = np.unique(key // window, return_index=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [names.take(pa.array(pair // len(names))), names.take(pa.array(pair % len(names))),
+                         pa.array(np.add.reduceat(times * (window - key % window), first))], ["a", "b", "n"])
 
-    pairs = texts.select(F.explode(F.array(*[at_distance(d) for d in range(1, window + 1)])).alias("_p"))
-    return pairs.select(F.inline("_p")).groupBy("a", "b").agg(F.sum("n").alias("n"))
+    pairs = texts.select(F.filter(tokens, lambda word: word.isNotNull()).alias("words")).mapInArrow(count, "a string, b string, n long")
+    return pairs.groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def pair_ratings(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -15,6 +15,13 @@ def test_pairs_are_weighed_by_distance_and_do_not_multiply_with_the_texts(spark)
     assert many == {pair: 50 * n for pair, n in once.items()}
 
 
+def test_pairs_do_not_depend_on_how_many_words_are_counted_at_once(spark):
+    texts = spark.createDataFrame([(list("abcabdxyé"),), (["b"],), (None,), (list("ba"),)], "tokens array<string>").coalesce(1)
+    whole = sorted(map(tuple, near_pairs(texts, 3).collect()))
+    assert ("a", "b", 3 + 2 + 3 + 3) in whole and ("b", "b", 1) in whole and not any({"b", "é"} == {a, b} for a, b, _ in whole)
+    assert all(sorted(map(tuple, near_pairs(texts, 3, words_at_once=n).collect())) == whole for n in (1, 4))
+
+
 def test_words_of_the_same_contexts_get_alike_vectors(spark):
     texts = spark.createDataFrame([(t,) for t in TEXTS], "tokens array<string>")
     repeated = texts.crossJoin(spark.range(4)).select("tokens")
