@@ -37,6 +37,8 @@ from cellsight.sources.tables import SCHEMAS, table_path
 from cellsight.sources.writers import write_partitions
 
 LATE_DAYS = 90
+# Files of a batch are read side by side; the bound only keeps a batch from growing without end.
+FILES_PER_BATCH = 1000
 
 
 def default_state_dir(spark: SparkSession) -> str:
@@ -115,7 +117,7 @@ class MasterStream:
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         write_partitions(batch.withColumn("batch_id", F.lit(batch_id)), self.staged_dir, ["month_id", "batch_id"])
 
-    def run(self, max_files_per_trigger: int = 1, stream_ended: bool = True) -> None:
+    def run(self, max_files_per_trigger: int = FILES_PER_BATCH, stream_ended: bool = True) -> None:
         """Consume every available file, then close the months that are complete.
 
         With ``stream_ended`` false, more files are expected: months that late rows may
@@ -143,7 +145,7 @@ class MasterStream:
 
 
 def stream_master_update(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                         source_path: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                         source_path: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the positions, update the master month by month, return the final master."""
     driver = MasterStream(spark, data_dir, state_dir or default_state_dir(spark), source_path)
     driver.run(max_files_per_trigger)
