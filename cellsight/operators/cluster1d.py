Box statistics leave the value table where it is (box_size_gate)

Symptom: box_size_gate wrote 208 MB of shuffle and read 253 MB for 40 MB of positions.
Evidence: Every quantile, total and cluster step sent the value table through a shuffle again, 93 exchanges in the plans; joins with small totals per group moved the big side because Spark did not know their size.
Fix: The value table is ranked once and quantiles are read off the ranks; totals per group are pinned before they are joined; only deviations that can be the median are sorted, and only groups wider than eps go through the distance search.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1046 -> 744 s, shuffle 2.23 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.43 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 423 -> 175 MB; at 6 GB of input CPU 3454 -> 1631 s, shuffle 13.09 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.55 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 985 -> 896 MB; with hot keys, at 1 GB of input CPU 1416 -> 1151 s, shuffle 2.18 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.46 GB, longest task 76 -> 71 s, peak JVM execution memory of a task 422 -> 174 MB.

@@ -12,6 +12,8 @@ Works on a value-count table ``(keys..., value, cnt)``:
 A group is worked on in slices of its sorted values (see ``order_stats``), so its size does not
 matter to a task. What a slice needs to know of the others is one small row: how many rows and
 cluster starts lie below it, and the nearest cores on either side.
+
+A group no wider than ``eps`` needs none of this: all its rows lie within reach of each other.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellsight.operators.order_stats import SLICE, join_keys, slice_offsets, sliced, within_slice
+from cellsight.session import materialize
 
 
 def rows_within(vc: DataFrame, keys: Sequence[str], eps: float, value: str = "value") -> DataFrame:
@@ -45,6 +48,17 @@ def dbscan_labels(vc: DataFrame, keys: Sequence[str], eps: float, min_pts: int,
                   value: str = "value") -> DataFrame:
     """``(keys..., value, cnt, is_core, cluster)`` for every distinct value."""
     keys = list(keys)
+    low, high = F.min(value), F.max(value)
+    in_reach = (high - low <= eps) & (high - eps <= low) & (low + eps >= high) & (F.count(value) == F.count(F.lit(1)))
+    groups = materialize(vc.groupBy(*keys).agg(F.coalesce(in_reach, F.lit(False)).alias("_narrow"), F.sum("cnt").alias("_n")))
+    rows = join_keys(vc, groups, keys)
+    is_core = F.col("_n") >= min_pts
+    narrow = rows.filter("_narrow").select(*keys, value, "cnt", is_core.alias("is_core"), F.when(is_core, 0).otherwise(-1).alias("cluster"))
+    wide = materialize(rows.filter("not _narrow").select(*vc.columns))
+    return narrow.unionByName(_labels_by_distance(wide, keys, eps, min_pts, value))
+
+
+def _labels_by_distance(vc: DataFrame, keys: list[str], eps: float, min_pts: int, value: str) -> DataFrame:
     rows = vc if SLICE in vc.columns else sliced(vc, keys, value)
     core = F.when(F.col("is_core"), F.col(value))
     cored = join_keys(rows, rows_within(rows, keys, eps, value).select(*keys, value, (F.col("within") >= min_pts).alias("is_core")),

@@ -8,6 +8,10 @@ the resolution of the positions over the community's extent), not its row count.
 The table is then sorted by group and value across all tasks. What one task holds of a
 group is a slice of it. Slice totals, one small row each, tell how many rows lie below a
 slice. A rank therefore falls into one slice, and only that slice is looked at row by row.
+
+A table that many statistics read is ranked once instead: each row then says how many of its
+group's rows lie up to it, and a quantile is a plain aggregate. Totals per group are pinned before
+they are joined, so that Spark knows their size and, while they are small, leaves the table where it is.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 from cellsight.session import materialize
 
 SLICE = "_slice"
+UPTO = "_upto"
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
@@ -56,6 +61,17 @@ def within_slice(keys: Sequence[str], *order: str) -> Window:
     return Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def ranked(vc: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
+    """A value-count table sliced and pinned, with ``_upto``: the group's rows up to this value, it included.
+
+    Filtering the result to a range of values keeps it fit for ``quantiles``; other filters do not.
+    """
+    rows = sliced(vc, keys, value)
+    offsets = materialize(slice_offsets(rows, keys).select(*keys, SLICE, "_before"))
+    upto = F.col("_before") + F.sum("cnt").over(within_slice(keys, value))
+    return materialize(join_keys(rows, offsets, [*keys, SLICE]).select(*rows.columns, upto.alias(UPTO)))
+
+
 def _value_at_rank(rank: Column, value: str) -> Column:
     """Aggregate: the value whose running-count interval (cum - cnt, cum] holds ``rank``."""
     hit = (F.col("_cum") - F.col("cnt") < rank) & (rank <= F.col("_cum"))
@@ -64,15 +80,15 @@ def _value_at_rank(rank: Column, value: str) -> Column:
 
 def quantiles(vc: DataFrame, keys: Sequence[str], probs: dict[str, tuple[float, str]],
               value: str = "value", with_count: bool = False) -> DataFrame:
-    """Exact quantiles per group from a value-count table, sliced or not.
+    """Exact quantiles per group from a value-count table, ranked, sliced or neither.
 
     ``probs`` maps an output name to ``(p, method)``. With values sorted as
     v0..v(n-1) and h = (n-1)p: ``linear`` gives v(floor h) + (h - floor h)
-    (v(ceil h) - v(floor h)); ``midpoint`` gives (v(floor h) + v(ceil h)) / 2.
+    (v(ceil h) - v(floor h)); ``midpoint`` gives (v(floor h) + v(ceil h)) / 2;
+    ``lower`` gives v(floor h) and ``higher`` v(ceil h).
     The median is ``(0.5, 'midpoint')``. Groups with no rows do not appear.
     """
     keys = list(keys)
-    rows = vc if SLICE in vc.columns else sliced(vc, keys, value)
     n, aggs, finals, hit = F.col("_n"), [], [], F.lit(False)
     for name, (p, method) in probs.items():
         h = (n - 1) * F.lit(float(p))
@@ -87,21 +103,40 @@ def quantiles(vc: DataFrame, keys: Sequence[str], probs: dict[str, tuple[float,
             finals.append((v_lo + F.col(f"_{name}_frac") * (v_hi - v_lo)).alias(name))
         elif method == "midpoint":
             finals.append(((v_lo + v_hi) / 2).alias(name))
+        elif method in ("lower", "higher"):
+            finals.append((v_lo if method == "lower" else v_hi).alias(name))
         else:
             raise ValueError(f"unknown interpolation {method!r}")
-    wanted = join_keys(rows, slice_offsets(rows, keys).filter(hit), [*keys, SLICE])
-    ranked = wanted.withColumn("_cum", F.col("_before") + F.sum("cnt").over(within_slice(keys, value)))
-    out = ranked.groupBy(*keys).agg(*aggs, F.first(n).alias("n")).select(*keys, *finals, "n")
+    if UPTO in vc.columns:
+        start = F.min(F.col(UPTO) - F.col("cnt"))
+        spans = materialize(vc.groupBy(*keys).agg(start.alias("_start"), (F.max(UPTO) - start).alias("_n")))
+        counted = join_keys(vc, spans, keys).withColumn("_cum", F.col(UPTO) - F.col("_start"))
+    else:
+        rows = vc if SLICE in vc.columns else sliced(vc, keys, value)
+        wanted = join_keys(rows, slice_offsets(rows, keys).filter(hit), [*keys, SLICE])
+        counted = wanted.withColumn("_cum", F.col("_before") + F.sum("cnt").over(within_slice(keys, value)))
+    out = counted.groupBy(*keys).agg(*aggs, F.first(n).alias("n")).select(*keys, *finals, "n")
     return out if with_count else out.drop("n")
 
 
 def median_and_mad(vc: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
-    """Per group: n, median m and median absolute deviation d = median(|x - m|)."""
-    med = quantiles(vc, keys, {"median": (0.5, "midpoint")}, value, with_count=True)
-    deviations = (join_keys(vc, med, keys)
-                  .select(*keys, F.abs(F.col(value) - F.col("median")).alias("_dev"), "cnt")
+    """Per group: n, median m and median absolute deviation d = median(|x - m|).
+
+    The values between the quartiles are half of the group. So d is at least the distance from m
+    to the nearer quartile and at most that to the farther one. Deviations beyond these bounds are
+    set to them, which leaves d as it is, and equal ones are added up before they are sorted.
+    """
+    quartiles = {"_q1_low": (0.25, "lower"), "_q1_high": (0.25, "higher"), "_q3_low": (0.75, "lower"), "_q3_high": (0.75, "higher")}
+    around = materialize(quantiles(vc, keys, {"median": (0.5, "midpoint"), "_least": (0.0, "lower"), **quartiles}, value, with_count=True))
+    m = F.col("median")
+    nearer = F.least(m - F.col("_q1_high"), F.col("_q3_low") - m)
+    farther = F.greatest(m - F.col("_q1_low"), F.col("_q3_high") - m)
+    deviation = F.abs(F.col(value) - m)
+    # Nulls sort first: a group whose least value is known has none, and only then do the bounds hold.
+    bounded = F.when(F.col("_least").isNotNull(), F.greatest(F.least(deviation, farther), nearer)).otherwise(deviation)
+    deviations = (join_keys(vc, around, keys).select(*keys, bounded.alias("_dev"), "cnt")
                   .groupBy(*keys, "_dev").agg(F.sum("cnt").alias("cnt")))
-    return join_keys(med, quantiles(deviations, keys, {"mad": (0.5, "midpoint")}, "_dev"), keys)
+    return join_keys(around.select(*keys, "median", "n"), quantiles(deviations, keys, {"mad": (0.5, "midpoint")}, "_dev"), keys)
 
 
 def central_mask(value: Column, median: Column, mad: Column) -> Column:

@@ -35,7 +35,7 @@ from cellsight import defaults
 from cellsight.functions.period import previous_month
 from cellsight.operators.cluster1d import cluster_extents, dbscan_labels
 from cellsight.operators.isolation import isolation_filter
-from cellsight.operators.order_stats import (SLICE, central_mask, median_and_mad, quantiles, sliced,
+from cellsight.operators.order_stats import (SLICE, UPTO, central_mask, median_and_mad, quantiles, ranked,
                                             value_counts)
 from cellsight.operators.ranking import global_row_number
 from cellsight.operators.spatial import points_in_boxes
@@ -88,20 +88,34 @@ class BoxEstimation:
 
     @cached_property
     def counts(self) -> DataFrame:
-        """Value-count table, sliced and pinned: every statistic below reads it, not the positions."""
-        return sliced(value_counts(self.axes, G), G, "value")
+        """Value-count table, ranked and pinned: every statistic below reads it, not the positions."""
+        return ranked(value_counts(self.axes, G), G)
 
     @cached_property
     def spread(self) -> DataFrame:
-        """(xq_code, axis, median, mad, n)."""
-        return median_and_mad(self.counts, G)
+        """(xq_code, axis, median, mad, n), pinned like all totals per group that are joined to the value counts."""
+        return materialize(median_and_mad(self.counts, G))
 
     @cached_property
     def central_counts(self) -> DataFrame:
         s = self.spread.select(*G, F.col("median").alias("_m"), F.col("mad").alias("_d"))
         return materialize(self.counts.join(s, G)
                            .filter(central_mask(F.col("value"), F.col("_m"), F.col("_d")))
-                           .select(*G, "value", "cnt", SLICE))
+                           .select(*G, "value", "cnt", SLICE, UPTO))
+
+    @cached_property
+    def central_totals(self) -> DataFrame:
+        """(xq_code, axis, n, _mean, _lo, _hi) of the central points."""
+        return materialize(self.central_counts.groupBy(*G).agg(
+            F.sum("cnt").alias("n"),
+            (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("_mean"),
+            F.min("value").alias("_lo"), F.max("value").alias("_hi")))
+
+    @cached_property
+    def central_quantiles(self) -> DataFrame:
+        """(xq_code, axis, median, p20, p80) of the central points."""
+        return materialize(quantiles(self.central_counts, G, {
+            "median": (0.5, "midpoint"), "p20": (0.2, "linear"), "p80": (0.8, "linear")}))
 
     @cached_property
     def central_rows(self) -> DataFrame:
@@ -114,14 +128,11 @@ class BoxEstimation:
     def outliers(self) -> DataFrame:
         """(xq_code, axis, n, outliers, ratio) over central points."""
         cc = self.central_counts
-        moments = cc.groupBy(*G).agg(
-            F.sum("cnt").alias("n"),
-            (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("_mean"))
-        sq = (cc.join(moments, G)
+        sq = (cc.join(self.central_totals.select(*G, "n", "_mean"), G)
               .groupBy(*G).agg(F.first("n").alias("n"),
                                F.sum(F.col("cnt") * (F.col("value") - F.col("_mean")) ** 2).alias("_ss")))
-        med = quantiles(cc, G, {"_m": (0.5, "midpoint")})
-        stats = sq.join(med, G).select(*G, "n", "_m", F.sqrt(F.col("_ss") / F.col("n")).alias("_s"))
+        med = self.central_quantiles.select(*G, F.col("median").alias("_m"))
+        stats = materialize(sq.join(med, G).select(*G, "n", "_m", F.sqrt(F.col("_ss") / F.col("n")).alias("_s")))
         far = F.when((F.col("_s") > 0)
                      & (F.abs(F.col("value") - F.col("_m")) / F.col("_s") > self.t1), F.col("cnt"))
         counted = (cc.join(stats, G).groupBy(*G)
@@ -145,11 +156,10 @@ class BoxEstimation:
 
     @cached_property
     def trimmed_counts(self) -> DataFrame:
-        cc = self.central_counts
-        bounds = cc.groupBy(*G).agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-        return (cc.join(bounds, G)
+        bounds = self.central_totals.select(*G, "_lo", "_hi")
+        return (self.central_counts.join(bounds, G)
                 .filter((F.col("value") > F.col("_lo")) & (F.col("value") < F.col("_hi")))
-                .select(*G, "value", "cnt", SLICE))
+                .select(*G, "value", "cnt", SLICE, UPTO))
 
     @cached_property
     def trimmed_rows(self) -> DataFrame:
@@ -159,7 +169,7 @@ class BoxEstimation:
 
     @cached_property
     def pct_linear(self) -> DataFrame:
-        return quantiles(self.central_counts, G, {"p20": (0.2, "linear"), "p80": (0.8, "linear")})
+        return self.central_quantiles.select(*G, "p20", "p80")
 
     @cached_property
     def pct_midpoint(self) -> DataFrame:
