Master stream: months are found in one pass, final boxes are made once (stream_master_update)

Symptom: stream_master_update read all staged positions twice to find the complete months, and each month worked out its final boxes again for every output.
Evidence: The newest load time and the list of months were separate queries over the same rows; boxes, routes and the corrected set each repeated the joins behind the final boxes.
Fix: One aggregate gives the newest load time of each month; the final boxes, one row per community, are pinned before the outputs are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 5513 -> 4104 s, shuffle 9.88 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.98 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 423 -> 268 MB; at 6 GB of input CPU 16851 -> 9274 s, shuffle 57.94 -> 18.16 GB, spill 0.00 -> 0.00 GB, read 19.49 -> 17.50 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 985 -> 896 MB; with hot keys, at 1 GB of input CPU 7124 -> 5460 s, shuffle 9.61 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 3.11 GB, longest task 86 -> 110 s, peak JVM execution memory of a task 422 -> 268 MB.

@@ -582,6 +582,8 @@ def run_community_box_monthly_job(spark: SparkSession, data_dir: str, out_dir: s
     earlier = master.filter(F.col("run_date").cast("string") != stamp)
     run = MonthlyBoxRun(spark, data_dir, asof, run_ts, t1, t2, eps, min_pts,
                         classified_override=classified, master_override=earlier)
+    # The boxes, their routes and the corrected set are written from the same final boxes, one row per community.
+    run.fallback = materialize(run.fallback)
     write_dated(quarantined_positions(run.classified), os.path.join(out_dir, "quarantine"), stamp)
     write_dated(source_box_quarantine(spark, data_dir), os.path.join(out_dir, "source_box_quarantine"), stamp)
     write_dated(run.fallback, os.path.join(out_dir, "boxes"), stamp)

@@ -94,8 +94,9 @@ class MasterStream:
         staged = self.staged_rows()
         if staged is None:
             return []
-        high, = staged.agg(F.unix_micros(F.max("load_time"))).first()
-        months = sorted(r[0] for r in staged.select("month_id").distinct().collect() if r[0] is not None)
+        latest = dict(staged.groupBy("month_id").agg(F.unix_micros(F.max("load_time"))).collect())
+        high = max((t for t in latest.values() if t is not None), default=None)
+        months = sorted(m for m in latest if m is not None)
         done = self.processed_months()
         ran = []
         for month in months:
